@@ -39,8 +39,11 @@ def latest_customer_versions(customers: DataFrame) -> DataFrame:
     return latest_per_key(customers, ["cst_id"], [desc("cst_create_date", nulls_first=False)])
 
 
-def silver_customers(customers: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Trims names and decodes marital status and gender; keeps every input row."""
+def silver_customers(customers: DataFrame, as_of: str = AS_OF_DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trims names and decodes marital status and gender; keeps every input row.
+
+    ``keep`` names extra input columns carried along after the table's columns.
+    """
     return customers.select(
         "cst_id",
         "cst_key",
@@ -50,6 +53,7 @@ def silver_customers(customers: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFr
         C.decode_codes("cst_gndr", CRM_GENDER).alias("cst_gndr"),
         "cst_create_date",
         C.load_timestamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 

@@ -186,7 +186,9 @@ files AS (
   FROM parsed GROUP BY file_name, table_name)"""
 
 
-EXTRACT_CTES = "WITH " + _parsed_sql()
+# The parsing CTEs (``parsed``, ``files``) without the leading WITH, for composing.
+EXTRACT_CTE_LIST = _parsed_sql()
+EXTRACT_CTES = "WITH " + EXTRACT_CTE_LIST
 
 EXTRACT_FILE_REPORT_SQL = EXTRACT_CTES + f"""
 SELECT file_name, table_name, data_lines,
@@ -201,18 +203,23 @@ SELECT file_name, line_no, line, reason FROM parsed WHERE reason IS NOT NULL
 """
 
 
-def typed_rows_sql(table: str) -> str:
+def typed_rows_select(table: str) -> str:
+    """SELECT over the parsing CTEs giving the typed rows of ``table``'s loaded files."""
     cols = ", ".join(
         f"CASE WHEN f[{i}] = '' THEN NULL ELSE {_sql_value(f'f[{i}]', fld.dataType)} END AS {fld.name}"
         for i, fld in enumerate(BRONZE[table].fields, start=1)
     )
-    return EXTRACT_CTES + f"""
+    return f"""
 SELECT p.file_name, p.line_no, {cols}
 FROM parsed p JOIN files USING (file_name)
 WHERE p.table_name = '{table}' AND p.reason IS NULL AND files.rejected_rows <= {MAX_ERRORS}
 """
 
 
+def typed_rows_sql(table: str) -> str:
+    return EXTRACT_CTES + typed_rows_select(table)
+
+
 BRONZE_CUSTOMERS_FROM_EXTRACTS_SQL = typed_rows_sql("crm_cust_info")
 BRONZE_PRODUCTS_FROM_EXTRACTS_SQL = typed_rows_sql("crm_prod_info")
 BRONZE_SALES_FROM_EXTRACTS_SQL = typed_rows_sql("crm_sales_details")
