@@ -74,6 +74,28 @@ def fill_default(c: str | Column, value) -> Column:
     return F.coalesce(col(c), F.lit(value))
 
 
+def _int_date_parts(v: Column) -> tuple[Column, Column, Column, Column]:
+    """(eight-digit guard, year, month, day) of a ``yyyyMMdd`` integer.
+
+    A positive integer has eight decimal digits exactly when it lies in
+    [10000000, 99999999]; the parts come from integer division, without string parsing.
+    """
+    eight_digits = (v >= 10000000) & (v <= 99999999)
+    return eight_digits, F.floor(v / 10000).cast("int"), (F.floor(v / 100) % 100).cast("int"), (v % 100).cast("int")
+
+
+def _real_day(v: Column) -> Column:
+    """The date of an eight-digit ``yyyyMMdd`` integer, NULL when it names no real day.
+
+    The last day of the month is only computed for a valid month, so no invalid date is
+    ever constructed.
+    """
+    eight_digits, y, m, d = _int_date_parts(v)
+    month_ok = eight_digits & (m >= 1) & (m <= 12)
+    last = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(month_ok, F.when((d >= 1) & (d <= last), F.make_date(y, m, d)))
+
+
 def decode_int_date(c: str | Column, strict: bool = False) -> Column:
     """``yyyyMMdd`` integer to date.
 
@@ -82,21 +104,18 @@ def decode_int_date(c: str | Column, strict: bool = False) -> Column:
     error when ``strict`` (a strict load refuses such rows).
     """
     v = col(c)
-    text = v.cast("string")
-    well_formed = (v > 0) & (F.length(text) == 8)
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(well_formed, parsed)
+    day = _real_day(v)
+    if not strict:
+        return day
+    eight_digits = _int_date_parts(v)[0]
+    return F.when(eight_digits & day.isNull(), F.raise_error(F.concat(
+        F.lit("impossible yyyyMMdd date: "), v.cast("string")))).otherwise(day).cast("date")
 
 
 def impossible_int_date(c: str | Column) -> Column:
     """True for positive eight-digit ``yyyyMMdd`` values that name no real calendar day."""
     v = col(c)
-    text = v.cast("string")
-    return (
-        (v > 0)
-        & (F.length(text) == 8)
-        & F.try_to_date(text, "yyyyMMdd").isNull()
-    )
+    return _int_date_parts(v)[0] & _real_day(v).isNull()
 
 
 def expected_amount(qty: str | Column, price: str | Column) -> Column:

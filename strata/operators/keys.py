@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import orders
-from strata.session import materialize
+from strata.session import materialize_table
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -16,27 +18,27 @@ def assign_surrogate_keys(df: DataFrame, order, name: str, seed: int = 17) -> Da
 
     A ranking window without a partition would pull every row into one task. Instead the
     rows are range-partitioned and sorted by ``order`` (a distributed sort; a random final
-    tie-breaker spreads a flood of equal keys over several ranges), each row is tagged with
-    its partition and its index inside it, and that tagged result is checkpointed so every
-    later pass sees the same boundaries. Per-partition counts - one row per partition, a
-    size bounded by the partition count, not by the data - become offsets that are
-    broadcast back. Rows tied on ``order`` are numbered in arbitrary order, as with any
-    ranking window.
+    tie-breaker spreads a flood of equal keys over several ranges), and each row is tagged
+    with its range and its index inside it. The tagged rows are written once to the
+    checkpoint folder, so every later pass sees the same ranges. The row count of each
+    range - one number per partition, bounded by the partition count and not by the data -
+    is collected, turned into running offsets, and added to each row's index as a literal
+    lookup: the keyed result is a plain file scan plus a projection. Rows tied on ``order``
+    are numbered in arbitrary order, as with any ranking window.
     """
     cols = df.columns
     ranked = df.withColumn("_salt", F.rand(seed)).orderBy(*orders(order), F.col("_salt"))
-    tagged = materialize(
+    tagged = materialize_table(
         ranked.select(
             *cols,
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_mid"),
         )
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
+    counts = dict(tagged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    parts = max(counts, default=-1) + 1
+    sizes = [counts.get(p, 0) for p in range(parts)]
+    offsets = [0, *accumulate(sizes)][:parts] or [0]
     index = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), _INDEX_BITS)
-    keyed = tagged.join(F.broadcast(offsets), "_part")
-    return keyed.select((F.col("_offset") + index + 1).cast("bigint").alias(name), *cols)
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_part") + 1)
+    return tagged.select((offset + index + 1).cast("bigint").alias(name), *cols)

@@ -64,6 +64,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_table(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a Parquet table in the checkpoint folder and reads it back.
+
+    Unlike an RDD checkpoint, the result is a file scan: the planner sees its real size (so
+    a small result can be broadcast by the planner's own threshold) and later filters and
+    column pruning reach the files.
+    """
+    import uuid
+
+    path = checkpoint_dir(df.sparkSession).rstrip("/") + "/tables/" + uuid.uuid4().hex
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch: str | None = None) -> SparkSession:
     """A local session for development and tests, with the recommended settings.
 

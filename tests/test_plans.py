@@ -32,8 +32,6 @@ def test_surrogate_keys_avoid_single_partition_row_window(spark, data_root):
     dim = Layers(spark, os.path.join(data_root, "sf0.001")).dim_customers
     text = plan(dim)
     assert "row_number()" not in text
-    # Rows join broadcast offsets; only per-partition counts pass through one partition.
-    assert "BroadcastHashJoin [_part" in text
-    assert text.count("Exchange SinglePartition") == 1
-    single = text.index("Exchange SinglePartition")
-    assert "HashAggregate(keys=[_part" in text[single:]
+    # The keyed rows are a file scan plus a projection: no exchange, window or join.
+    assert "Exchange" not in text and "Window" not in text and "Join" not in text
+    assert "FileScan parquet" in text
