@@ -19,7 +19,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import BRONZE, SILVER
@@ -52,6 +53,7 @@ class TableVersion:
     name: str
     version: str
     path: str
+    rows: int | None = None  # counted while writing; None when the version already existed
 
 
 class Warehouse:
@@ -112,31 +114,39 @@ class Warehouse:
         """
         version = version or new_version()
         path = self.version_path(layer, name, version)
+        rows = None
         if not self._committed(path):
-            df.write.mode("overwrite").parquet(path)
+            # Count the rows as they are written, without a second pass.
+            observation = Observation(f"rows_{uuid.uuid4().hex}")
+            df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+            rows = int(observation.get["rows"])
         self._point(layer, name, path, df.schema)
-        return TableVersion(layer, name, version, path)
+        return TableVersion(layer, name, version, path, rows)
 
     def append(self, df: DataFrame, layer: str, name: str, batch: str) -> TableVersion:
         """Adds ``df`` as batch ``batch`` of ``layer.name``; writing the same batch again
         replaces it, so a retried batch never adds rows twice."""
         path = f"{self.table_dir(layer, name)}/batch={batch}"
         df.write.mode("overwrite").parquet(path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
         qualified = self.qualified(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.table_dir(layer, name)}'")
-        self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        if self.exists(layer, name):
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (batch='{batch}') LOCATION '{path}'")
+        else:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.table_dir(layer, name)}'")
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return TableVersion(layer, name, batch, path)
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self.spark.catalog.tableExists(name, self.database(layer)))
+        return bool(self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"))
 
     def row_count(self, version: TableVersion) -> int:
-        """Rows of a written version, read from the Parquet footers."""
+        """Rows of a written version: counted during the write, else read from the files."""
+        if version.rows is not None:
+            return version.rows
         return self.spark.read.parquet(version.path).count()
 
     # Audit
