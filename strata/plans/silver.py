@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators.dedupe import latest_per_key
-from strata.operators.ordering import desc
-from strata.operators.versions import next_start_end
+from strata.operators.ordering import SortKey, desc
+from strata.operators.versions import end_from_next_start, next_in_order
 from strata.schemas import (
     AS_OF_DEFAULT,
     COUNTRY_ALIASES,
@@ -64,9 +64,13 @@ def silver_customers_deduped(customers: DataFrame, as_of: str = AS_OF_DEFAULT) -
 
 def silver_products(products: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Splits category from product number, defaults cost, decodes line and derives
-    validity: each version ends the day before the next version of the same raw key starts.
-    The delivered end date is ignored. The window runs on the raw key, before the split."""
-    return products.select(
+    validity: each version ends the day before the next version of the same raw key starts
+    (versions ordered by raw start, NULL first, then id). The delivered end date is
+    ignored. Validity is derived on the raw key, before the split."""
+    with_next = next_in_order(
+        products, "prd_key", [SortKey("prd_start_dt"), SortKey("prd_id")], "prd_start_dt", "_next_start"
+    )
+    return with_next.select(
         "prd_id",
         C.category_of_key("prd_key").alias("cat_id"),
         C.number_of_key("prd_key").alias("prd_key"),
@@ -74,7 +78,7 @@ def silver_products(products: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFram
         C.fill_default("prd_cost", 0).cast("int").alias("prd_cost"),
         C.decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        next_start_end("prd_key", "prd_start_dt", "prd_id").alias("prd_end_dt"),
+        end_from_next_start("_next_start").alias("prd_end_dt"),
         C.load_timestamp(as_of).alias("dwh_create_date"),
     )
 

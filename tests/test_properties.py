@@ -3,6 +3,7 @@ repeats and one hot key."""
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import combinations
 
 from hypothesis import given, settings
@@ -17,6 +18,19 @@ from strata.plans.approx import heavy_hitters
 from strata.plans.reports import basket_pairs
 
 SETTINGS = settings(max_examples=8, deadline=None)
+
+
+@contextmanager
+def many_ranges(spark, partitions=16):
+    """Keeps small inputs spread over several shuffle partitions (no adaptive coalescing)."""
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
 values = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.one_of(st.none(), st.integers(0, 3))),
                   min_size=1, max_size=60)
 
@@ -25,8 +39,9 @@ values = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.one_of(s
 @given(rows=values, parts=st.integers(1, 7))
 def test_surrogate_keys_equal_a_global_ranking(spark, rows, parts):
     df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
-    keyed = assign_surrogate_keys(df, [asc("a"), asc("b")], "k")
-    got = sorted((r.k, r.a, r.b) for r in keyed.collect() if True)
+    with many_ranges(spark, parts + 3):
+        keyed = assign_surrogate_keys(df, [asc("a"), asc("b")], "k")
+    got = sorted((r.k, r.a, r.b) for r in keyed.collect())
     assert [k for k, _, _ in got] == list(range(1, len(rows) + 1))
     expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or 0), (r[1] is not None, r[1] or 0)))
     assert [(a, b) for _, a, b in got] == expected
@@ -90,3 +105,23 @@ def test_heavy_hitters_within_bounds_on_skewed_keys(spark):
     assert "HOT" in got and len(got) == 5
     for k, est in got.items():
         assert exact[k] - n / (counters + 1) <= est <= exact[k]
+
+
+def test_next_in_order_splits_a_hot_key_and_matches_brute_force(spark):
+    from strata.operators.ordering import SortKey
+    from strata.operators.versions import next_in_order
+
+    rng = random.Random(7)
+    rows = [("HOT", rng.choice([None, *range(40)]), rng.randint(1, 500)) for _ in range(600)]
+    rows += [(rng.choice([None, "A", "B"]), rng.choice([None, 1, 2, 3]), rng.randint(1, 5)) for _ in range(200)]
+    rows += [("HOT", 5, 7)] * 30  # exact repeats
+    df = spark.createDataFrame(rows, "k string, s int, i int").repartition(5)
+    with many_ranges(spark):
+        got = next_in_order(df, "k", [SortKey("s"), SortKey("i")], "s", "nxt").collect()
+    expected = []
+    for k in {r[0] for r in rows}:
+        group = sorted((r for r in rows if r[0] == k), key=lambda r: ((r[1] is not None, r[1] or 0), r[2]))
+        for a, b in zip(group, group[1:] + [None]):
+            expected.append((k, a[1], a[2], None if b is None else b[1]))
+    norm = lambda rs: sorted(rs, key=repr)
+    assert norm(tuple(r) for r in got) == norm(expected)
