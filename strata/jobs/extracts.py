@@ -32,3 +32,8 @@ def bronze_products_from_extracts(spark: SparkSession, source_dir: str) -> DataF
 
 def bronze_sales_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.typed_rows(_parsed(spark, source_dir), "crm_sales_details")
+
+
+def extract_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected extract lines and affected files per bronze table and reason."""
+    return X.reject_summary(_parsed(spark, source_dir))

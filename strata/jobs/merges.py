@@ -47,3 +47,9 @@ def product_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return M.sales_point_in_time(layers.sales, layers.products)
+
+
+def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered customer change: insert, update or unchanged, and the changed columns."""
+    layers = Layers(spark, source_dir)
+    return M.customer_change_log(layers.customers, _delivered(spark, source_dir, "crm_cust_info"), layers.as_of)

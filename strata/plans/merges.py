@@ -46,6 +46,36 @@ def upsert_customers(base: DataFrame, changes: DataFrame, as_of: str = AS_OF_DEF
     return best.select("cst_id", "_best._row.*").select(*cols)
 
 
+CHANGE_COLUMNS = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr", "cst_create_date"]
+
+
+def customer_change_log(base: DataFrame, changes: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """What the delivered customer changes do to the loaded customer table.
+
+    Per changed id (the change last in file order wins, as in ``upsert_customers``):
+    'insert' when the id is not loaded, 'update' when a cleansed column differs (NULL equal
+    to NULL), else 'unchanged'; ``changed_columns`` names the differing columns in table
+    order, comma-separated.
+    """
+    cleansed = silver.silver_customers(
+        changes.where(F.col("cst_id").isNotNull()), as_of, keep=("file_name", "line_no")
+    )
+    latest = cleansed.groupBy("cst_id").agg(
+        F.max(F.struct("file_name", "line_no", F.struct(*CHANGE_COLUMNS).alias("_row"))).alias("_c")
+    ).select("cst_id", "_c.file_name", "_c.line_no", *[F.col(f"_c._row.{c}").alias(f"new_{c}") for c in CHANGE_COLUMNS])
+    old = base.where(F.col("cst_id").isNotNull()).select(
+        "cst_id", F.lit(True).alias("_loaded"), *[F.col(c).alias(f"old_{c}") for c in CHANGE_COLUMNS]
+    )
+    joined = latest.join(old, "cst_id", "left")
+    differs = [F.when(~F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in CHANGE_COLUMNS]
+    changed = F.concat_ws(",", *differs)
+    kind = F.when(F.col("_loaded").isNull(), "insert").when(changed != "", "update").otherwise("unchanged")
+    return joined.select(
+        "cst_id", "file_name", "line_no", kind.alias("change_type"),
+        F.when(F.col("_loaded").isNull(), F.lit("")).otherwise(changed).alias("changed_columns"),
+    )
+
+
 # Repeated raw versions tie on every named column but can differ in their derived end;
 # the end date breaks that tie so numbering is deterministic.
 VERSION_KEY_ORDER = [
@@ -159,3 +189,29 @@ FROM changes WHERE rn = 1
 UNION ALL
 SELECT * FROM s_customers c WHERE c.cst_id IS NULL OR c.cst_id NOT IN (SELECT cst_id FROM changes)
 """
+
+CUSTOMER_CHANGE_LOG_SQL = STAR_CTES + ",\n" + EXTRACT_CTE_LIST + """,
+changes_raw AS (""" + typed_rows_select("crm_cust_info") + """),
+ranked AS (
+  SELECT file_name, line_no, cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
+         trim(cst_lastname, ' ') AS cst_lastname,
+         CASE upper(trim(cst_material_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
+           AS cst_material_status,
+         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
+         cst_create_date,
+         row_number() OVER (PARTITION BY cst_id ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM changes_raw WHERE cst_id IS NOT NULL)
+SELECT n.cst_id, n.file_name, n.line_no,
+       CASE WHEN o.cst_id IS NULL THEN 'insert'
+            WHEN diff <> '' THEN 'update' ELSE 'unchanged' END AS change_type,
+       CASE WHEN o.cst_id IS NULL THEN '' ELSE diff END AS changed_columns
+FROM (SELECT * FROM ranked WHERE rn = 1) n
+LEFT JOIN (SELECT * FROM s_customers WHERE cst_id IS NOT NULL) o USING (cst_id),
+LATERAL (SELECT concat_ws(',',
+    CASE WHEN n.cst_key IS DISTINCT FROM o.cst_key THEN 'cst_key' END,
+    CASE WHEN n.cst_firstname IS DISTINCT FROM o.cst_firstname THEN 'cst_firstname' END,
+    CASE WHEN n.cst_lastname IS DISTINCT FROM o.cst_lastname THEN 'cst_lastname' END,
+    CASE WHEN n.cst_material_status IS DISTINCT FROM o.cst_material_status THEN 'cst_material_status' END,
+    CASE WHEN n.cst_gndr IS DISTINCT FROM o.cst_gndr THEN 'cst_gndr' END,
+    CASE WHEN n.cst_create_date IS DISTINCT FROM o.cst_create_date THEN 'cst_create_date' END) AS diff) d
+"""

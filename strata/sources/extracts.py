@@ -223,3 +223,17 @@ def typed_rows_sql(table: str) -> str:
 BRONZE_CUSTOMERS_FROM_EXTRACTS_SQL = typed_rows_sql("crm_cust_info")
 BRONZE_PRODUCTS_FROM_EXTRACTS_SQL = typed_rows_sql("crm_prod_info")
 BRONZE_SALES_FROM_EXTRACTS_SQL = typed_rows_sql("crm_sales_details")
+
+
+def reject_summary(parsed: DataFrame) -> DataFrame:
+    """Per bronze table and reject reason: rejected lines and the files they came from."""
+    bad = parsed.where(F.col("reason").isNotNull())
+    return bad.groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("rejected_lines"), F.countDistinct("file_name").alias("files")
+    )
+
+
+EXTRACT_REJECT_SUMMARY_SQL = EXTRACT_CTES + """
+SELECT table_name, reason, count(*)::BIGINT AS rejected_lines, count(DISTINCT file_name)::BIGINT AS files
+FROM parsed WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
