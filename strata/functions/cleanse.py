@@ -87,13 +87,12 @@ def _int_date_parts(v: Column) -> tuple[Column, Column, Column, Column]:
 def _real_day(v: Column) -> Column:
     """The date of an eight-digit ``yyyyMMdd`` integer, NULL when it names no real day.
 
-    The last day of the month is only computed for a valid month, so no invalid date is
-    ever constructed.
+    One compact expression (a NULL-on-invalid date constructor), so predicates that inline
+    it several times stay small enough for whole-stage code generation.
     """
     eight_digits, y, m, d = _int_date_parts(v)
-    month_ok = eight_digits & (m >= 1) & (m <= 12)
-    last = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    return F.when(month_ok, F.when((d >= 1) & (d <= last), F.make_date(y, m, d)))
+    zero = F.lit(0)
+    return F.when(eight_digits, F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date"))
 
 
 def decode_int_date(c: str | Column, strict: bool = False) -> Column:

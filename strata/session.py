@@ -27,6 +27,12 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Partition sizing: scans split files into ~256 MB tasks; shuffles start from
+    # spark.sql.shuffle.partitions (set it high on a cluster, e.g. data size / 128 MB) and
+    # adaptive execution coalesces them toward 256 MB, splitting skewed ones.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
 }
 
 
