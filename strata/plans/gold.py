@@ -15,6 +15,7 @@ from strata.functions.cleanse import conform_key, prefer_source
 from strata.operators.joins import broadcast_if_small
 from strata.operators.keys import assign_surrogate_keys
 from strata.operators.ordering import asc
+from strata.operators.skew import lookup_join
 from strata.plans import silver as S
 
 
@@ -123,14 +124,15 @@ def fact_sales(
     along in the same joins, which equals joining the fact back to the dimensions by
     surrogate key without a second pass over the fact.
 
-    The sales side is never broadcast. A dimension is broadcast when its measured size is
-    under the adaptive threshold; otherwise the join shuffles and adaptive skew handling
-    splits the partitions of hot products and customers.
+    The sales side is never broadcast. A dimension is broadcast after a bounded row-count
+    check; otherwise the lookup salts the hot products and customers (one product holds a
+    tenth of all sales) so that no key is joined in a single task.
     """
     s = sales.withColumn("_pk", conform_key("sls_prd_key"))
     p = products.select(conform_key("product_number").alias("_dpk"), "product_key", *product_attrs)
     c = customers.select(F.col("customer_id").alias("_dcid"), "customer_key", *customer_attrs)
-    joined = s.join(p, s["_pk"] == p["_dpk"], "left").join(c, s["sls_cust_id"] == c["_dcid"], "left")
+    with_products = lookup_join(s, p, "_pk", "_dpk")
+    joined = lookup_join(with_products, c, "sls_cust_id", "_dcid", keys_from=sales)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -125,3 +125,17 @@ def test_next_in_order_splits_a_hot_key_and_matches_brute_force(spark):
             expected.append((k, a[1], a[2], None if b is None else b[1]))
     norm = lambda rs: sorted(rs, key=repr)
     assert norm(tuple(r) for r in got) == norm(expected)
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from strata.operators.skew import lookup_join
+
+    rng = random.Random(13)
+    fact_rows = [("HOT", i) for i in range(900)] + [(rng.choice([None, "A", "B", "C", "Z"]), i) for i in range(300)]
+    dim_rows = [("HOT", 1), ("HOT", 2), ("A", 3), ("B", 4), (None, 5)]
+    fact = spark.createDataFrame(fact_rows, "k string, i int")
+    dim = spark.createDataFrame(dim_rows, "dk string, v int")
+    with many_ranges(spark):
+        salted = lookup_join(fact, dim, "k", "dk", broadcast_rows=0).select("k", "i", "v").collect()
+        plain = fact.join(dim, fact.k == dim.dk, "left").select("k", "i", "v").collect()
+    assert sorted(map(repr, salted)) == sorted(map(repr, plain))
