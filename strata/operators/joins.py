@@ -42,14 +42,24 @@ def conformed_join(
     return joined.drop(lk, rk) if how not in ("left_anti", "left_semi") else joined.drop(lk)
 
 
-def anti_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, conformed: bool = True) -> DataFrame:
+def anti_join(
+    child: DataFrame,
+    parent: DataFrame,
+    child_key: str,
+    parent_key: str,
+    conformed: bool = True,
+    broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Child rows with a non-NULL key that matches no parent key.
 
     NULL parent keys never hide findings (unlike SQL ``NOT IN``); NULL child keys are not
-    findings.
+    findings. Parent keys are de-duplicated first; the anti join broadcasts them after a
+    size check or salts hot child keys, so no key is judged in a single task.
     """
+    from strata.operators.skew import lookup_join
+
     ck = conform_key(child_key) if conformed else F.col(child_key)
     pk = conform_key(parent_key) if conformed else F.col(parent_key)
-    keys = parent.select(pk.alias("_pk")).where(F.col("_pk").isNotNull())
+    keys = parent.select(pk.alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     c = child.withColumn("_ck", ck).where(F.col("_ck").isNotNull())
-    return c.join(keys, c["_ck"] == keys["_pk"], "left_anti").drop("_ck")
+    return lookup_join(c, keys, "_ck", "_pk", how="left_anti", broadcast_rows=broadcast_rows).drop("_ck")

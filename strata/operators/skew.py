@@ -18,6 +18,7 @@ the lookups of a large table (the fact) into a dimension:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +57,20 @@ def lookup_join(
     broadcast_rows: int = BROADCAST_MAX_ROWS,
     seed: int = 41,
     keys_from: DataFrame | None = None,
+    extra: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
-    """Joins ``fact`` to ``dim`` on ``fact_key == dim_key`` without letting a hot key
-    land in one task. Both key columns are kept. ``keys_from`` names a cheaper DataFrame
-    with the same ``fact_key`` distribution to find hot keys on (default: ``fact``)."""
+    """Joins ``fact`` to ``dim`` on ``fact_key == dim_key`` (and ``extra(fact, dim)``, a
+    further condition such as a validity range) without letting a hot key land in one
+    task. Both key columns are kept. ``keys_from`` names a cheaper DataFrame with the same
+    ``fact_key`` distribution to find hot keys on (default: ``fact``)."""
+
+    def condition(f: DataFrame, d: DataFrame) -> Column:
+        cond = f[fact_key] == d[dim_key]
+        return cond if extra is None else cond & extra(f, d)
+
     if fits_broadcast(dim, broadcast_rows):
-        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
+        small = F.broadcast(dim)
+        return fact.join(small, condition(fact, small), how)
     hot = F.broadcast(hot_keys(keys_from if keys_from is not None else fact, fact_key))
     f = fact.join(hot, fact[fact_key] == hot["_hk"], "left")
     spread = F.floor(F.rand(seed) * F.lit(MAX_SALT)).cast("int")
@@ -74,5 +83,5 @@ def lookup_join(
     d = dim.join(hot, dim[dim_key] == hot["_hk"], "left")
     salts: Column = F.when(F.col("_hk").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
     d = d.withColumn("_dsalt", F.explode(salts)).drop("_hk", "_salts")
-    joined = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_dsalt"]), how)
+    joined = f.join(d, condition(f, d) & (f["_salt"] == d["_dsalt"]), how)
     return joined.drop("_salt", "_dsalt")

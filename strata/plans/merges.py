@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import conform_key
 from strata.operators.keys import assign_surrogate_keys
 from strata.operators.ordering import asc
+from strata.operators.skew import lookup_join
 from strata.plans import silver
 from strata.plans.gold import STAR_CTES, product_rows
 from strata.schemas import AS_OF_DEFAULT, BRONZE
@@ -102,17 +103,19 @@ def sales_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each cleansed sale matched to the product version valid on its order date.
 
     The join is an equi-join on the conformed product number with the validity range as a
-    join condition, so only the versions of the sale's own product are compared. A sale
-    without a match appears once with NULL version columns.
+    further condition, so only the versions of the sale's own product are compared; hot
+    products are salted when the versions are too many to broadcast. A sale without a
+    match appears once with NULL version columns.
     """
     s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", conform_key("sls_prd_key").alias("_k"))
     p = products.select("prd_id", "cat_id", "prd_start_dt", "prd_end_dt", conform_key("prd_key").alias("_pk"))
-    cond = (
-        (s["_k"] == p["_pk"])
-        & (p["prd_start_dt"] <= s["sls_order_dt"])
-        & (p["prd_end_dt"].isNull() | (p["prd_end_dt"] >= s["sls_order_dt"]))
-    )
-    return s.join(p, cond, "left").select(
+
+    def valid_on_order_date(f: DataFrame, d: DataFrame):
+        return (d["prd_start_dt"] <= f["sls_order_dt"]) & (
+            d["prd_end_dt"].isNull() | (d["prd_end_dt"] >= f["sls_order_dt"])
+        )
+
+    return lookup_join(s, p, "_k", "_pk", extra=valid_on_order_date).select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", F.col("prd_id").cast("bigint"), "cat_id"
     )
 

@@ -139,3 +139,26 @@ def test_salted_lookup_equals_plain_join(spark):
         salted = lookup_join(fact, dim, "k", "dk", broadcast_rows=0).select("k", "i", "v").collect()
         plain = fact.join(dim, fact.k == dim.dk, "left").select("k", "i", "v").collect()
     assert sorted(map(repr, salted)) == sorted(map(repr, plain))
+
+
+def test_salted_range_and_anti_joins_equal_plain_joins(spark):
+    from strata.operators.joins import anti_join
+    from strata.operators.skew import lookup_join
+
+    rng = random.Random(17)
+    fact = spark.createDataFrame(
+        [("HOT", rng.randint(0, 30)) for _ in range(800)] + [(rng.choice([None, "A", "Q"]), rng.randint(0, 30)) for _ in range(200)],
+        "k string, d int",
+    )
+    versions = spark.createDataFrame([("HOT", 0, 9), ("HOT", 10, None), ("A", 5, 20)], "vk string, start int, stop int")
+
+    def valid(f, v):
+        return (v["start"] <= f["d"]) & (v["stop"].isNull() | (v["stop"] >= f["d"]))
+
+    with many_ranges(spark):
+        salted = lookup_join(fact, versions, "k", "vk", broadcast_rows=0, extra=valid).select("k", "d", "start").collect()
+        plain = fact.join(versions, (fact.k == versions.vk) & valid(fact, versions), "left").select("k", "d", "start").collect()
+        assert sorted(map(repr, salted)) == sorted(map(repr, plain))
+        parents = spark.createDataFrame([("hot ",), ("A",), (None,)], "p string")
+        orphans = sorted(r.k for r in anti_join(fact, parents, "k", "p", broadcast_rows=0).collect())
+    assert orphans == sorted(k for k, _ in fact.collect() if k == "Q")
