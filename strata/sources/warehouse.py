@@ -62,6 +62,7 @@ class Warehouse:
         base = root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/strata"
         self.root = base
         self.prefix = prefix
+        self._ready: set[str] = set()
 
     # Catalog names
     def database(self, layer: str) -> str:
@@ -75,7 +76,13 @@ class Warehouse:
         for layer in LAYERS:
             if reset:
                 self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database(layer)}` CASCADE")
+                self._ready.discard(layer)
+            self._ensure(layer)
+
+    def _ensure(self, layer: str) -> None:
+        if layer not in self._ready:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+            self._ready.add(layer)
 
     # Data folders
     def table_dir(self, layer: str, name: str) -> str:
@@ -91,7 +98,7 @@ class Warehouse:
         return bool(fs.exists(hpath))
 
     def _point(self, layer: str, name: str, path: str, schema: T.StructType | None = None) -> None:
-        self.create_layers()
+        self._ensure(layer)
         qualified = self.qualified(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         if schema is not None:
@@ -132,7 +139,7 @@ class Warehouse:
         if self.exists(layer, name):
             self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (batch='{batch}') LOCATION '{path}'")
         else:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+            self._ensure(layer)
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.table_dir(layer, name)}'")
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         return TableVersion(layer, name, batch, path)
