@@ -17,8 +17,8 @@ def assign_surrogate_keys(df: DataFrame, order, name: str, seed: int = 17) -> Da
     """Adds ``name`` numbering every row 1..N by ``order``; the new column comes first.
 
     A ranking window without a partition would pull every row into one task. Instead the
-    rows are range-partitioned and sorted by ``order`` (a distributed sort; a random final
-    tie-breaker spreads a flood of equal keys over several ranges), and each row is tagged
+    rows are range-partitioned and sorted by ``order`` (a distributed sort; a hash of the row
+    as final tie-breaker spreads a flood of equal keys over several ranges), and each row is tagged
     with its range and its index inside it. The tagged rows are written once to the
     checkpoint folder, so every later pass sees the same ranges. The row count of each
     range - one number per partition, bounded by the partition count and not by the data -
@@ -27,7 +27,9 @@ def assign_surrogate_keys(df: DataFrame, order, name: str, seed: int = 17) -> Da
     are numbered in arbitrary order, as with any ranking window.
     """
     cols = df.columns
-    ranked = df.withColumn("_salt", F.rand(seed)).orderBy(*orders(order), F.col("_salt"))
+    # The final tie-breaker is a hash of the whole row: it spreads rows that tie on ``order``
+    # but differ elsewhere, and it is the same on every attempt of a task.
+    ranked = df.withColumn("_salt", F.xxhash64(*cols, F.lit(seed))).orderBy(*orders(order), F.col("_salt"))
     tagged = materialize_table(
         ranked.select(
             *cols,

@@ -58,11 +58,15 @@ def lookup_join(
     seed: int = 41,
     keys_from: DataFrame | None = None,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
+    salt_from: str | None = None,
 ) -> DataFrame:
     """Joins ``fact`` to ``dim`` on ``fact_key == dim_key`` (and ``extra(fact, dim)``, a
     further condition such as a validity range) without letting a hot key land in one
     task. Both key columns are kept. ``keys_from`` names a cheaper DataFrame with the same
-    ``fact_key`` distribution to find hot keys on (default: ``fact``)."""
+    ``fact_key`` distribution to find hot keys on (default: ``fact``). ``salt_from`` names
+    a column of uniform [0, 1) values drawn where the fact's row order is fixed (on its
+    scan), so a re-run task routes every row as before; without it the value is drawn here,
+    which is equally safe when ``fact`` is a scan with narrow transformations."""
 
     def condition(f: DataFrame, d: DataFrame) -> Column:
         cond = f[fact_key] == d[dim_key]
@@ -71,15 +75,15 @@ def lookup_join(
     if fits_broadcast(dim, broadcast_rows):
         small = F.broadcast(dim)
         return fact.join(small, condition(fact, small), how)
+    draw = F.col(salt_from) if salt_from is not None else F.rand(seed)
     hot = F.broadcast(hot_keys(keys_from if keys_from is not None else fact, fact_key))
-    f = fact.join(hot, fact[fact_key] == hot["_hk"], "left")
-    spread = F.floor(F.rand(seed) * F.lit(MAX_SALT)).cast("int")
+    f = fact.withColumn("_draw", draw).join(hot, fact[fact_key] == hot["_hk"], "left")
     f = f.withColumn(
         "_salt",
-        F.when(F.col(fact_key).isNull(), spread)
-        .when(F.col("_hk").isNotNull(), F.floor(F.rand(seed + 1) * F.col("_salts")).cast("int"))
+        F.when(F.col(fact_key).isNull(), F.floor(F.col("_draw") * F.lit(MAX_SALT)).cast("int"))
+        .when(F.col("_hk").isNotNull(), F.floor(F.col("_draw") * F.col("_salts")).cast("int"))
         .otherwise(0),
-    ).drop("_hk", "_salts")
+    ).drop("_hk", "_salts", "_draw")
     d = dim.join(hot, dim[dim_key] == hot["_hk"], "left")
     salts: Column = F.when(F.col("_hk").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
     d = d.withColumn("_dsalt", F.explode(salts)).drop("_hk", "_salts")

@@ -3,7 +3,8 @@
 A version ends the day before the next version of the same key starts. "Next" needs the
 versions of a key in order, which a window partitioned by the key would sort in one task,
 however many versions the key has. ``next_in_order`` instead sorts all rows across
-range partitions (a random final tie-breaker spreads even exact repeats), takes the
+range partitions (a hash of the row as final tie-breaker spreads rows that tie on the
+order but differ elsewhere, the same way on every attempt of a task), takes the
 successor inside each range, and carries the first row of each range over to the last
 row of the same key in the range before it. Every group it sorts holds at most one
 range; the carried table has one row per (range, key).
@@ -24,7 +25,7 @@ def next_in_order(df: DataFrame, key: str, order, value: str, out: str, seed: in
     each other in arbitrary order."""
     order = as_keys(order)
     cols = df.columns
-    salted = df.withColumn("_salt", F.rand(seed))
+    salted = df.withColumn("_salt", F.xxhash64(*cols, F.lit(seed)))
     sort = [SortKey(key, True, True), *order, SortKey("_salt")]
     ranged = salted.repartitionByRange(*[k.order() for k in sort])
     tagged = materialize_table(ranged.withColumn("_range", F.spark_partition_id()))

@@ -128,11 +128,13 @@ def fact_sales(
     check; otherwise the lookup salts the hot products and customers (one product holds a
     tenth of all sales) so that no key is joined in a single task.
     """
-    s = sales.withColumn("_pk", conform_key("sls_prd_key"))
+    # The salt draw is taken on the sales scan, where row order is fixed, and reused by both
+    # lookups so a re-run task routes every row as before.
+    s = sales.withColumn("_pk", conform_key("sls_prd_key")).withColumn("_r", F.rand(23))
     p = products.select(conform_key("product_number").alias("_dpk"), "product_key", *product_attrs)
     c = customers.select(F.col("customer_id").alias("_dcid"), "customer_key", *customer_attrs)
-    with_products = lookup_join(s, p, "_pk", "_dpk")
-    joined = lookup_join(with_products, c, "sls_cust_id", "_dcid", keys_from=sales)
+    with_products = lookup_join(s, p, "_pk", "_dpk", salt_from="_r")
+    joined = lookup_join(with_products, c, "sls_cust_id", "_dcid", keys_from=sales, salt_from="_r")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
