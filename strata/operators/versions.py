@@ -19,12 +19,26 @@ from strata.operators.ordering import SortKey, as_keys, rank_fields
 from strata.session import materialize_table
 
 
-def next_in_order(df: DataFrame, key: str, order, value: str, out: str, seed: int = 29) -> DataFrame:
+# Up to this many rows a plain window per key is used: even if every row shared one key,
+# one task would sort at most this many rows.
+SMALL_INPUT_ROWS = 1_000_000
+
+
+def next_in_order(
+    df: DataFrame, key: str, order, value: str, out: str, seed: int = 29, small_rows: int = SMALL_INPUT_ROWS
+) -> DataFrame:
     """Adds ``out``: ``value`` of the next row with the same ``key`` (NULL keys form one
     group) under ``order``; NULL for each key's last row. Rows tied on ``order`` follow
-    each other in arbitrary order."""
+    each other in arbitrary order.
+
+    Inputs of at most ``small_rows`` rows (a bounded count decides) use one window per key;
+    larger inputs use the range-partitioned form, which no key can overload.
+    """
     order = as_keys(order)
     cols = df.columns
+    if df.limit(small_rows + 1).count() <= small_rows:
+        per_key = Window.partitionBy(key).orderBy(*[k.order() for k in order])
+        return df.withColumn(out, F.lead(F.col(value)).over(per_key))
     salted = df.withColumn("_salt", F.xxhash64(*cols, F.lit(seed)))
     sort = [SortKey(key, True, True), *order, SortKey("_salt")]
     ranged = salted.repartitionByRange(*[k.order() for k in sort])

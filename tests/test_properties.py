@@ -117,7 +117,8 @@ def test_next_in_order_splits_a_hot_key_and_matches_brute_force(spark):
     rows += [("HOT", 5, 7)] * 30  # exact repeats
     df = spark.createDataFrame(rows, "k string, s int, i int").repartition(5)
     with many_ranges(spark):
-        got = next_in_order(df, "k", [SortKey("s"), SortKey("i")], "s", "nxt").collect()
+        got = next_in_order(df, "k", [SortKey("s"), SortKey("i")], "s", "nxt", small_rows=0).collect()
+        small = next_in_order(df, "k", [SortKey("s"), SortKey("i")], "s", "nxt").collect()
     expected = []
     for k in {r[0] for r in rows}:
         group = sorted((r for r in rows if r[0] == k), key=lambda r: ((r[1] is not None, r[1] or 0), r[2]))
@@ -125,6 +126,7 @@ def test_next_in_order_splits_a_hot_key_and_matches_brute_force(spark):
             expected.append((k, a[1], a[2], None if b is None else b[1]))
     norm = lambda rs: sorted(rs, key=repr)
     assert norm(tuple(r) for r in got) == norm(expected)
+    assert norm(tuple(r) for r in small) == norm(expected)
 
 
 def test_salted_lookup_equals_plain_join(spark):
