@@ -25,13 +25,10 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import BROADCAST_MAX_ROWS
 
-# Upper bound on the salt of one key (tasks one key can be spread over).
-MAX_SALT = 512
-
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows by a grouped count."""
+    return df.count() <= max_rows
 
 
 def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
@@ -43,7 +40,7 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFram
     total = df.count()
     share = max(1, math.ceil(total / partitions))
     hot = counts.where(F.col("_n") > share).collect()
-    rows = [(r[key], min(MAX_SALT, math.ceil(r["_n"] / share))) for r in hot]
+    rows = [(r[key], math.ceil(r["_n"] / share)) for r in hot]
     schema = f"_hk {df.schema[key].dataType.simpleString()}, _salts int"
     return spark.createDataFrame(rows, schema)
 
@@ -80,7 +77,7 @@ def lookup_join(
     f = fact.withColumn("_draw", draw).join(hot, fact[fact_key] == hot["_hk"], "left")
     f = f.withColumn(
         "_salt",
-        F.when(F.col(fact_key).isNull(), F.floor(F.col("_draw") * F.lit(MAX_SALT)).cast("int"))
+        F.when(F.col(fact_key).isNull(), F.floor(F.col("_draw") * F.lit(int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))).cast("int"))
         .when(F.col("_hk").isNotNull(), F.floor(F.col("_draw") * F.col("_salts")).cast("int"))
         .otherwise(0),
     ).drop("_hk", "_salts", "_draw")

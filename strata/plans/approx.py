@@ -9,12 +9,8 @@ shuffle carries at most ``counters`` rows per task whatever the skew.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def monthly_distinct_customers(fact: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -52,41 +48,11 @@ def order_value_percentiles(orders: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Keeps the ``counters`` largest counts, each reduced by the next largest one.
+def heavy_hitters(df: DataFrame, key: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent non-NULL values of ``key`` with their counts, one pass.
 
-    Every estimate undercounts by at most (rows of the partition) / (counters + 1).
+    Counts are combined before the shuffle, so a hot value sends one row per task; ties are
+    ordered by value.
     """
-    if len(counts) <= counters:
-        return counts
-    top = counts.nlargest(counters + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:-1] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int = 20, counters: int = 2000) -> DataFrame:
-    """The ``k`` most frequent non-NULL values of ``key`` with approximate counts, one pass.
-
-    Each partition counts its own values on Arrow batches and keeps a Misra-Gries summary
-    of ``counters`` entries; summaries are summed per value across partitions. An estimate
-    undercounts the true count by at most N / (counters + 1) for N input rows, and every
-    value whose count exceeds that bound is kept.
-    """
-    key_type = df.schema[key].dataType
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("_est", T.LongType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for batch in batches:
-            counts = batch[key].dropna().value_counts()
-            total = counts if total is None else total.add(counts, fill_value=0)
-            if len(total) > 4 * counters:
-                total = _misra_gries(total, counters)
-        if total is not None:
-            total = _misra_gries(total, counters)
-            yield pd.DataFrame({key: total.index, "_est": total.values.astype("int64")})
-
-    summaries = df.select(key).where(F.col(key).isNotNull()).mapInPandas(summarize, schema)
-    merged = summaries.groupBy(key).agg(F.sum("_est").alias("approx_lines"))
-    return merged.orderBy(F.col("approx_lines").desc(), F.col(key).asc()).limit(k)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("approx_lines"))
+    return counts.orderBy(F.col("approx_lines").desc(), F.col(key).asc()).limit(k)

@@ -67,7 +67,7 @@ def load_bronze(wh: Warehouse, lines: DataFrame, run_id: str) -> tuple[list[Step
     summary (files, failed files, loaded and rejected rows).
     """
     staged_version = wh.replace(
-        X.data_lines(lines).repartition("table_name"), "bronze", "_parsed_lines", version=run_id
+        X.data_lines(lines), "bronze", "_parsed_lines", version=run_id
     )
     staged = wh.spark.read.parquet(staged_version.path)
     report = X.file_report(staged)

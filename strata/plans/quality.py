@@ -245,7 +245,7 @@ def erp_only(customers: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
 
 def unreferenced(dim: DataFrame, fact: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Dimension rows whose surrogate key occurs in no fact row."""
-    used = fact.select(key).where(F.col(key).isNotNull())
+    used = fact.select(key).where(F.col(key).isNotNull()).distinct()
     return dim.join(used, key, "left_anti").select(*cols)
 
 

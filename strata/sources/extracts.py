@@ -24,9 +24,9 @@ from strata.schemas import BRONZE, EXTRACT_FILES, MAX_TEXT_LENGTH
 
 MAX_ERRORS = 10
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INT_PATTERN = r"\A-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Reasons a line is rejected.
 FIELD_COUNT = "field_count"

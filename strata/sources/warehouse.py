@@ -100,6 +100,15 @@ class Warehouse:
     def _point(self, layer: str, name: str, path: str, schema: T.StructType | None = None) -> None:
         self._ensure(layer)
         qualified = self.qualified(layer, name)
+        if schema is not None and self.exists(layer, name):
+            now = self.spark.table(qualified)
+            same = [(f.name, f.dataType) for f in now.schema] == [(f.name, f.dataType) for f in schema]
+            partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(qualified))
+            if same and not partitioned:
+                # One statement moves the table, so readers always find it.
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(qualified)
+                return
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         if schema is not None:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

@@ -44,8 +44,18 @@ def file_bucket(c: str):
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Reads the Parquet files of table ``name`` in ``source_dir`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Reads table ``name`` in ``source_dir`` as a stream, however old its files are.
+
+    The table is either a folder ``<name>.parquet`` of part files, or files ``<name>.parquet``
+    and ``<name>-<part>.parquet`` that land in the source folder.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        source_dir = path.toString()
+    else:
+        reader = reader.option("pathGlobFilter", f"{{{name},{name}-*}}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)

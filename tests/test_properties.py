@@ -93,18 +93,15 @@ def test_basket_pairs_equal_brute_force(spark):
     assert got == {pair: n for pair, n in counts.items() if n >= 3}
 
 
-def test_heavy_hitters_within_bounds_on_skewed_keys(spark):
+def test_heavy_hitters_match_exact_counts_on_skewed_and_flat_keys(spark):
     rng = random.Random(11)
     keys = ["HOT"] * 3000 + [f"K{int(rng.paretovariate(1.2))}" for _ in range(6000)] + [None] * 50
     rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(6)
-    counters = 50
-    got = {r.k: r.approx_lines for r in heavy_hitters(df, "k", k=5, counters=counters).collect()}
-    exact = Counter(k for k in keys if k is not None)
-    n = len(keys)
-    assert "HOT" in got and len(got) == 5
-    for k, est in got.items():
-        assert exact[k] - n / (counters + 1) <= est <= exact[k]
+    for values in (keys, [f"F{i % 5000:05d}" for i in range(10000)]):
+        df = spark.createDataFrame([(k,) for k in values], "k string").repartition(6)
+        got = [(r.k, r.approx_lines) for r in heavy_hitters(df, "k", k=20).collect()]
+        exact = Counter(k for k in values if k is not None)
+        assert got == sorted(exact.items(), key=lambda x: (-x[1], x[0]))[:20]
 
 
 def test_next_in_order_splits_a_hot_key_and_matches_brute_force(spark):

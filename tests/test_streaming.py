@@ -50,3 +50,20 @@ def test_extract_ingest_rejudges_files_split_across_batches(spark, scratch, data
     assert oracle.diff(report, source, X.EXTRACT_FILE_REPORT_SQL) is None
     rows = flows.ingested_rows(spark, landing, "crm_sales_details", warehouse=wh)
     assert oracle.diff(rows, source, X.BRONZE_SALES_FROM_EXTRACTS_SQL) is None
+
+
+def test_stream_reads_old_files_and_folder_tables_only_of_its_own_table(spark, scratch, data_root):
+    sales = pq.read_table(os.path.join(data_root, "sf0.001", "crm_sales_details.parquet")).slice(0, 300)
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    wh = Warehouse(spark, root=f"{scratch}/wh_old", prefix="old_")
+    land(landing, "crm_sales_details", sales.slice(0, 100), 0)
+    land(landing, "crm_sales_details_old", sales.slice(0, 100), 0)
+    assert flows.stream_silver_sales(spark, landing, warehouse=wh).count() == 100
+    land(landing, "crm_sales_details", sales.slice(100), 1)
+    os.utime(os.path.join(landing, "crm_sales_details-1.parquet"), (1, 1_600_000_000))
+    assert flows.stream_silver_sales(spark, landing, warehouse=wh).count() == 300
+
+    folder = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    os.mkdir(os.path.join(folder, "crm_sales_details.parquet"))
+    land(os.path.join(folder, "crm_sales_details.parquet"), "part", sales, 0)
+    assert flows.stream_silver_sales(spark, folder, warehouse=wh).count() == 300
