@@ -31,9 +31,11 @@ from strata.sources.tables import read_table
 
 STEP = 16  # tokens scored by a window; as many before them are context
 WIDTH = 16
-CLASSES = 256
-# Ids with a class of their own, and classes shared by the rest, among common words and among subwords.
-WORD_CLASSES, SUBWORD_CLASSES = (32, 16), (192, 16)
+CLASSES = 24 + 6 * 6 + 20 + 6 * 8
+# Ids with a class of their own, and bands of frequency that the rest of each topic shares,
+# among common words and among subwords.
+TOPICS, TOPIC_WORDS = 6, 64
+WORD_CLASSES, SUBWORD_CLASSES = (24, 6), (20, 8)
 START = CLASSES  # stands before the first token
 ROUNDS, TRAINED_SHARE = 3, 8
 COMMON_WORDS = 1 << 20
@@ -124,7 +126,7 @@ def windows_of(classes: np.ndarray, rows: np.ndarray, size: int = 1024):
 
 
 def _common_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of frequent words, sorted. The list only decides which way a word is counted."""
+    """Hashes of the most frequent words that repeat in the documents, sorted."""
 
     def count(batches):
         for batch in batches:
@@ -132,8 +134,7 @@ def _common_words(docs: DataFrame) -> np.ndarray:
                 h, n = np.unique(words_of(data, offsets).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], ["h", "n"])
 
-    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).select("text")
-    top = some.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "h").limit(COMMON_WORDS)
+    top = docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).filter("n > 1").orderBy(F.desc("n"), "h").limit(COMMON_WORDS)
     return np.sort(top.select("h").toArrow()["h"].to_numpy().view(np.uint64))
 
 
@@ -235,18 +236,54 @@ def _small(batches, rows: int = 500):
             yield batch.slice(i, rows)
 
 
-def _subword_counts(training: DataFrame, size: int) -> np.ndarray:
-    def count(batches):
-        total = np.zeros(size, np.int64)
+def _word_topics(training: DataFrame, words: np.ndarray, end: int) -> np.ndarray:
+    """A topic, such as a language, for each of the most frequent words, from how they share documents."""
+
+    def together(batches):
+        total = np.zeros((len(words), len(words)))
         for batch in _small(batches):
-            total += np.bincount(_ids(batch, 0, size - 1)[0], minlength=size)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+            h = _histograms(*_ids(batch, 0, end), words)
+            h /= np.linalg.norm(h, axis=1, keepdims=True).clip(1)
+            total += h.T @ h
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "x"])
+
+    found = training.select("ids").mapInArrow(together, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
+    m = np.zeros(len(words) ** 2)
+    m[found["at"].to_numpy()] = found["x"].to_numpy()
+    m = m.reshape(len(words), len(words))
+    m /= np.sqrt(np.outer(m.diagonal(), m.diagonal())).clip(1e-9)
+    # Each further topic starts from the word least tied to the earlier ones.
+    seeds = [0]
+    while len(seeds) < min(TOPICS, len(words)):
+        seeds.append(int(m[seeds].max(axis=0).argmin()))
+    return m[seeds].argmax(axis=0) if len(words) else np.array([], np.int64)
+
+
+def _histograms(ids: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How often each document holds each of some ids (sorted)."""
+    at = np.searchsorted(words, ids).clip(max=max(len(words) - 1, 0))
+    hit = words[at] == ids if len(words) else np.zeros(len(ids), bool)
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    return np.bincount(row[hit] * len(words) + at[hit], minlength=(len(rows) - 1) * len(words)).reshape(len(rows) - 1, len(words)).astype(float)
+
+
+def _subword_counts(training: DataFrame, size: int, words: np.ndarray, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count of every id in the training documents, and the topic whose documents hold it most."""
+    weight = np.eye(TOPICS)[topics]
 
-    found = training.select("ids").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size, np.int64)
-    out[found["at"].to_numpy()] = found["n"].to_numpy()
-    return out
+    def count(batches):
+        for batch in batches:
+            for part in _small([batch], 2000):
+                ids, rows = _ids(part, 0, size - 1)
+                topic = (_histograms(ids, rows, words) @ weight).argmax(axis=1) if len(words) else np.zeros(len(rows) - 1, np.int64)
+                u, c = np.unique(ids.astype(np.int64) * TOPICS + np.repeat(topic, np.diff(rows)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(c)], ["code", "n"])
+
+    found = training.select("ids").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    found = found.groupBy(F.expr("code div " + str(TOPICS)).alias("at")).agg(F.sum("n").alias("n"), F.max_by(F.col("code") % TOPICS, F.struct("n", "code")).alias("topic")).toArrow()
+    counts, topic = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    counts[found["at"].to_numpy()], topic[found["at"].to_numpy()] = found["n"].to_numpy(), found["topic"].to_numpy()
+    return counts, topic
 
 
 def _train(training: DataFrame, classes: np.ndarray, class_counts: np.ndarray) -> AttentionModel:
@@ -287,7 +324,7 @@ def score(docs: DataFrame, encoder: Encoder) -> DataFrame:
     mark alone. Every input row gives one row.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text")
-    common = _common_words(docs)
+    common = _common_words(docs.filter("not held_out"))
     common_counts = _count_common(docs.filter("not held_out"), common)
     encoded = _encode(docs, encoder, common, common_counts)
     training = encoded.filter("not held_out")
@@ -300,16 +337,20 @@ def score(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     vocabulary = encoder.encoding().n_vocab
     size = vocabulary + len(common) + 1
-    counts = _subword_counts(training, size)
+    frequent = np.sort(vocabulary + np.argsort(-common_counts, kind="stable")[:TOPIC_WORDS])
+    counts, topic = _subword_counts(training, size, frequent, _word_topics(training, frequent, size - 1))
     classes = np.empty(size, np.int64)
     first = 0
-    for ids, (alone, together) in ((np.arange(vocabulary, size), WORD_CLASSES), (np.arange(vocabulary), SUBWORD_CLASSES)):
+    for ids, (alone, bands) in ((np.arange(vocabulary, size), WORD_CLASSES), (np.arange(vocabulary), SUBWORD_CLASSES)):
         ids = ids[np.argsort(-counts[ids], kind="stable")]
         classes[ids[:alone]] = first + np.arange(len(ids[:alone]))
-        rest = np.cumsum(counts[ids[alone:]] + 0.5)
-        if len(rest):
-            classes[ids[alone:]] = first + alone + np.minimum((together * rest / rest[-1]).astype(np.int64), together - 1)
-        first += alone + together
+        first += alone
+        for t in range(TOPICS):
+            own = ids[alone:][topic[ids[alone:]] == t]
+            mass = np.cumsum(counts[own] + 0.5)
+            if len(own):
+                classes[own] = first + np.minimum((bands * mass / mass[-1]).astype(np.int64), bands - 1)
+            first += bands
     class_counts = np.bincount(classes, counts + 0.5, CLASSES)
     within = np.log((counts + 0.5) / class_counts[classes])
     model = _train(training, classes, class_counts)
