@@ -89,7 +89,12 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(shingle, sig, n): the leading shingles that a class shares with another class."""
+    """(shingle, sig, n, most): the leading shingles that a class shares with another class.
+
+    ``n`` is the size of the class's set and ``most`` how many of it do not come before the
+    shingle in the common order: the overlap with a class that shares none of those before it
+    is no larger.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def lead(batches):
@@ -104,16 +109,16 @@ def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFram
                 at = np.searchsorted(known, s).clip(max=max(len(known) - 1, 0))
                 place = np.where(known[at] == s, rank[at], 0) if len(known) else np.zeros(len(s), np.int64)
                 first = np.lexsort((s, place))[: len(s) - (3 * len(s) + 3) // 4 + 1]
-                out.append((s[first].view(np.int64), np.full(len(first), sig), np.full(len(first), len(s)), place[first] > 0))
-            columns = [np.concatenate(c) for c in zip(*out)] if out else [np.array([], t) for t in (np.int64, np.int64, np.int64, bool)]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])], ["shingle", "sig", "n", "known"])
+                out.append((s[first].view(np.int64), np.full(len(first), sig), np.full(len(first), len(s)), len(s) - np.arange(len(first)), place[first] > 0))
+            columns = [np.concatenate(c) for c in zip(*out)] if out else [np.array([], t) for t in (np.int64, np.int64, np.int64, np.int64, bool)]
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3].astype(np.int32)), pa.array(columns[4])], ["shingle", "sig", "n", "most", "known"])
 
-    rows = docs.select("text").mapInArrow(lead, "shingle long, sig long, n int, known boolean")
+    rows = docs.select("text").mapInArrow(lead, "shingle long, sig long, n int, most int, known boolean")
     # Frequent shingles are shared for certain; only rare ones are gathered to see whether they are.
     alone = F.when(F.col("known"), F.col("sig")).otherwise(0)
     by = Window.partitionBy("shingle", alone)
     least, most = F.min("sig").over(by), F.max("sig").over(by)
-    return rows.withColumn("shared", F.col("known") | (least != most)).filter("shared").select("shingle", "sig", "n").distinct()
+    return rows.withColumn("shared", F.col("known") | (least != most)).filter("shared").select("shingle", "sig", "n", "most").distinct()
 
 
 def _hint(sigs: DataFrame) -> np.ndarray:
@@ -165,8 +170,9 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(F.arrow_udf(_similar, "boolean")("x", "y")).select("a", "b")
 
 
-def _fits(n: Column, m: Column) -> Column:
-    return 4 * F.least(n, m) >= 3 * F.greatest(n, m)
+def _fits(n: Column, most: Column, n2: Column, most2: Column) -> Column:
+    """Whether sets of these sizes can be similar if the shingle at hand is the first that they share."""
+    return 7 * F.least(most, most2) >= 3 * (n + n2)
 
 
 def group_classes(docs: DataFrame) -> DataFrame:
@@ -174,18 +180,19 @@ def group_classes(docs: DataFrame) -> DataFrame:
     index = materialize_table(_index(docs, _frequent(docs)))
     sets = materialize_table(_sets(docs, index))
     links = roots = None
-    # Compare with one class for each shingle, by two different orders, then whatever is still apart.
-    for order in (F.hash("sig"), -F.hash("sig"), None):
+    # Compare with one class for each shingle, first with the one that has fewest rarer
+    # shingles and so is similar to most others, then with any; last compare whatever is still apart.
+    for order in (F.struct(1 - F.col("most") / F.col("n"), F.hash("sig")), F.hash("sig"), None):
         at = index.withColumn("root", F.col("sig"))
         if roots is not None:
-            at = index.join(roots, index.sig == roots.node, "left").select("shingle", "sig", "n", F.coalesce("root", "sig").alias("root"))
+            at = index.join(roots, index.sig == roots.node, "left").select("shingle", "sig", "n", "most", F.coalesce("root", "sig").alias("root"))
         apart = at.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y").select("shingle")
         at = at.join(apart, "shingle")
         other = at
         if order is not None:
-            other = at.groupBy("shingle").agg(F.min(F.struct(order.alias("o"), "sig", "n", "root")).alias("c")).select("shingle", "c.sig", "c.n", "c.root")
-        other = other.select("shingle", F.col("sig").alias("sig2"), F.col("n").alias("n2"), F.col("root").alias("root2"))
-        pairs = at.join(other, "shingle").filter((F.col("root") != F.col("root2")) & _fits(F.col("n"), F.col("n2")))
+            other = at.groupBy("shingle").agg(F.min(F.struct(order.alias("o"), "sig", "n", "most", "root")).alias("c")).select("shingle", "c.*")
+        other = other.select("shingle", F.col("sig").alias("sig2"), F.col("n").alias("n2"), F.col("most").alias("most2"), F.col("root").alias("root2"))
+        pairs = at.join(other, "shingle").filter((F.col("root") != F.col("root2")) & _fits(*map(F.col, ("n", "most", "n2", "most2"))))
         pairs = materialize_table(pairs.select(F.least("sig", "sig2").alias("a"), F.greatest("sig", "sig2").alias("b")).distinct())
         found = _links(pairs, sets)
         links = materialize_table(found if roots is None else found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
