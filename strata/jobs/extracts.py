@@ -14,7 +14,7 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered file: data lines, loaded and rejected rows, and status."""
-    return X.file_report(_parsed(spark, source_dir))
+    return X.file_report(X.judged_lines(read_table(spark, source_dir, "extract_lines")))
 
 
 def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +46,20 @@ class LoadFailed(RuntimeError):
     pass
 
 
+def _fail(wh: Warehouse, run_id: str, layer: str, table: str, start: float, exc: Exception) -> LoadFailed:
+    """Records a failed step in the load audit and returns the error to raise."""
+    result = StepResult(layer, table, 0, 0, time.perf_counter() - start, "failed", str(exc).splitlines()[0][:1000])
+    wh.record(run_id, [result.audit_row()])
+    return LoadFailed(f"{layer}.{table} failed: {result.error}")
+
+
 def run_step(wh: Warehouse, run_id: str, layer: str, table: str, write: Callable[[], tuple[int, int]]) -> StepResult:
     """Runs one table refresh, timing it and recording the outcome in the load audit."""
     start = time.perf_counter()
     try:
         rows, rejected = write()
     except Exception as exc:
-        result = StepResult(layer, table, 0, 0, time.perf_counter() - start, "failed", str(exc).splitlines()[0][:1000])
-        wh.record(run_id, [result.audit_row()])
-        raise LoadFailed(f"{layer}.{table} failed: {result.error}") from exc
+        raise _fail(wh, run_id, layer, table, start, exc) from exc
     result = StepResult(layer, table, rows, rejected, time.perf_counter() - start, "ok", None)
     wh.record(run_id, [result.audit_row()])
     return result
@@ -62,17 +68,17 @@ def run_step(wh: Warehouse, run_id: str, layer: str, table: str, write: Callable
 def load_bronze(wh: Warehouse, lines: DataFrame, run_id: str) -> tuple[list[StepResult], DataFrame]:
     """Refreshes the six bronze tables from extract lines and quarantines rejected lines.
 
-    The lines are parsed once into a staging table partitioned by target table, so each
-    bronze table reads only its own partition. Returns the step results and a per-table
+    The lines are parsed once into a staging table. Returns the step results and a per-table
     summary (files, failed files, loaded and rejected rows).
     """
-    staged_version = wh.replace(
-        X.data_lines(lines), "bronze", "_parsed_lines", version=run_id
-    )
-    staged = wh.spark.read.parquet(staged_version.path)
-    report = X.file_report(staged)
-    wh.replace(X.rejects(staged), "quarantine", "extract_rejects", version=run_id)
-    summary = summarize_files(report).collect()
+    start = time.perf_counter()
+    try:
+        staged_version = wh.replace(X.judged_lines(lines), "bronze", "_parsed_lines", version=run_id)
+        staged = wh.spark.read.parquet(staged_version.path)
+        wh.replace(X.rejects(staged), "quarantine", "extract_rejects", version=run_id)
+        summary = summarize_files(X.file_report(staged)).collect()
+    except Exception as exc:
+        raise _fail(wh, run_id, "bronze", "_parsed_lines", start, exc) from exc
     by_table = {r["table_name"]: r for r in summary}
     results = []
     for table in BRONZE_ORDER:
@@ -106,13 +112,21 @@ def summarize_files(report: DataFrame) -> DataFrame:
 
 
 def load_silver(
-    wh: Warehouse, bronze: Callable[[str], DataFrame], run_id: str, as_of: str = AS_OF_DEFAULT
+    wh: Warehouse, bronze: Callable[[str], DataFrame], run_id: str, as_of: str = AS_OF_DEFAULT,
+    strict: bool = False, dedupe: bool = True,
 ) -> list[StepResult]:
     """Refreshes the six silver tables from bronze with one load time; each step replaces
-    only its own table."""
+    only its own table.
+
+    With ``strict`` a sales date that names no real day fails the load; without ``dedupe``
+    every customer row is loaded, not only the newest of each id.
+    """
+    builders = silver.SILVER_BUILDERS | {"crm_sales_details": partial(silver.silver_sales, strict=strict)}
+    if not dedupe:
+        builders["crm_cust_info"] = silver.silver_customers
     results = []
     for table in SOURCE_TABLES:
-        build = silver.SILVER_BUILDERS[table]
+        build = builders[table]
 
         def write(table=table, build=build) -> tuple[int, int]:
             version = wh.replace(build(bronze(table), as_of), "silver", table, version=run_id)

@@ -75,29 +75,39 @@ def line_reason(schema: T.StructType) -> Column:
     return out
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of known extract files with their table, split fields and reason.
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line of known extract files with its table, split fields and reject reason.
 
-    Columns: file_name, line_no, line (as stored), table_name, _fields, reason.
+    Columns: file_name, line_no, line (as stored), table_name, is_data, _fields, reason.
+    Headers and empty lines are no data and have no reason; they stay so that a file
+    without data lines is still reported.
     """
     text = F.col("line")
     stripped = F.when(text.endswith("\r"), F.expr("substring(line, 1, char_length(line) - 1)")).otherwise(text)
     base = lines.select(
         "file_name", "line_no", "line", table_of_file(F.col("file_name")).alias("table_name"),
         stripped.alias("_text"),
-    ).where((F.col("line_no") > 1) & (F.col("_text") != F.lit("")) & F.col("table_name").isNotNull())
+    ).where(F.col("table_name").isNotNull())
+    base = base.withColumn("is_data", F.coalesce((F.col("line_no") > 1) & (F.col("_text") != F.lit("")), F.lit(False)))
     split = base.withColumn("_fields", F.split("_text", ",", -1))
     reason = None
     for name, schema in BRONZE.items():
         cond = F.col("table_name") == F.lit(name)
         reason = F.when(cond, line_reason(schema)) if reason is None else reason.when(cond, line_reason(schema))
-    return split.select("file_name", "line_no", "line", "table_name", "_fields", reason.alias("reason"))
+    return split.select(
+        "file_name", "line_no", "line", "table_name", "is_data", "_fields", F.when(F.col("is_data"), reason).alias("reason")
+    )
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of known extract files, judged."""
+    return judged_lines(lines).where("is_data")
 
 
 def file_report(parsed: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
-    """One row per file: data lines, loaded and rejected rows, and status."""
+    """One row per file of the judged lines: data lines, loaded and rejected rows, and status."""
     per = parsed.groupBy("file_name", "table_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if("is_data").alias("data_lines"),
         F.count("reason").alias("rejected_rows"),
     )
     failed = F.col("rejected_rows") > max_errors
@@ -121,7 +131,7 @@ def typed_rows(parsed: DataFrame, table: str, max_errors: int = MAX_ERRORS) -> D
     found by a grouped count and removed with an anti join, so the typed rows never pass
     through one task per file.
     """
-    mine = parsed.where(F.col("table_name") == F.lit(table))
+    mine = parsed.where((F.col("table_name") == F.lit(table)) & F.col("is_data"))
     failed = (
         mine.groupBy("file_name").agg(F.count("reason").alias("_bad"))
         .where(F.col("_bad") > max_errors).select("file_name")
@@ -182,8 +192,10 @@ parsed AS (
       FROM extract_lines)
     WHERE line_no > 1 AND txt <> '' AND table_name IS NOT NULL)),
 files AS (
-  SELECT file_name, table_name, count(*)::BIGINT AS data_lines, count(reason)::BIGINT AS rejected_rows
-  FROM parsed GROUP BY file_name, table_name)"""
+  SELECT n.file_name, n.table_name, count(p.line_no)::BIGINT AS data_lines, count(p.reason)::BIGINT AS rejected_rows
+  FROM (SELECT DISTINCT file_name, {table} AS table_name FROM extract_lines) n
+  LEFT JOIN parsed p ON p.file_name = n.file_name
+  WHERE n.table_name IS NOT NULL GROUP BY n.file_name, n.table_name)"""
 
 
 # The parsing CTEs (``parsed``, ``files``) without the leading WITH, for composing.

@@ -130,7 +130,7 @@ def stream_extract_ingest(spark: SparkSession, source_dir: str, warehouse: Wareh
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        parsed = X.data_lines(batch).withColumn("file_bucket", file_bucket("file_name"))
+        parsed = X.judged_lines(batch).withColumn("file_bucket", file_bucket("file_name"))
         parsed.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{base}/staged/batch={batch_id}")
         touched = parsed.select("file_name", "file_bucket").distinct()
         # At most STAGE_BUCKETS values: the staged partitions this batch can affect.

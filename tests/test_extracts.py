@@ -58,3 +58,11 @@ def test_timestamps_and_dates(spark):
     assert {r.line_no: r.reason for r in parsed.collect()} == {2: None, 3: "bad_value", 4: "bad_value"}
     (row,) = X.typed_rows(parsed, "crm_prod_info").collect()
     assert str(row.prd_end_dt) == "2020-02-01 10:11:12"
+
+
+def test_file_with_only_a_header_is_reported(spark):
+    f = "source_erp/batch_0000004/LOC_A101.csv"
+    judged = X.judged_lines(lines(spark, [(f, 1, "CID,CNTRY"), (f, 2, "")]))
+    (report,) = X.file_report(judged).collect()
+    assert (report.data_lines, report.loaded_rows, report.rejected_rows, report.status) == (0, 0, 0, "loaded")
+    assert X.typed_rows(judged, "erp_loc_a101").count() == 0

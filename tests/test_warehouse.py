@@ -51,3 +51,32 @@ def test_full_refresh_twice_gives_equal_tables(spark, scratch, data_root):
     assert fact_a == normalized(wh.table("gold", "fact_sales").collect())
     statuses = {r.status for r in wh.audit().collect()}
     assert statuses == {"ok"}
+
+
+def test_strict_load_fails_on_an_impossible_date_and_keeps_the_old_table(spark, scratch):
+    from strata.schemas import BRONZE
+
+    wh = Warehouse(spark, root=f"{scratch}/wh_strict", prefix="strict_")
+    # Made-up rows: one sale on 30 February, one customer delivered twice.
+    rows = {
+        "crm_sales_details": [("SO1", "P1", 1, 20230230, 20230301, 20230302, 10, 1, 10)],
+        "crm_cust_info": [(1, "CU1", "A", "B", "S", "F", None), (1, "CU1", "A", "C", "S", "F", None)],
+    }
+
+    def bronze(table):
+        return spark.createDataFrame(rows.get(table, []), BRONZE[table])
+
+    P.load_silver(wh, bronze, "lenient", dedupe=False)
+    assert wh.table("silver", "crm_cust_info").count() == 2
+    with pytest.raises(P.LoadFailed):
+        P.load_silver(wh, bronze, "strict", strict=True)
+    assert wh.table("silver", "crm_sales_details").first().sls_order_dt is None
+    assert wh.table("silver", "crm_cust_info").count() == 1
+
+
+def test_failed_staging_is_recorded(spark, scratch):
+    wh = Warehouse(spark, root=f"{scratch}/wh_staging", prefix="staging_")
+    bad = spark.range(1).select(F.lit("source_erp/b/LOC_A101.csv").alias("file_name"), (F.lit(1) / F.col("id")).cast("long").alias("line_no"), F.lit("x").alias("line"))
+    with pytest.raises(P.LoadFailed):
+        P.load_bronze(wh, bad, "r")
+    assert [a.status for a in wh.audit("r").collect()] == ["failed"]
