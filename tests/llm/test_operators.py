@@ -56,7 +56,8 @@ def test_repeated_passages_match_a_byte_by_byte_search(docs, no_docs):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
-def test_near_duplicate_groups_match_pairwise_comparison(docs, no_docs):
+def pairwise_groups(docs):
+    """(doc_id, n_shingles, component_id) found by comparing every pair of documents."""
     sets = {}
     for r in docs.filter("doc_id is not null").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
@@ -67,11 +68,27 @@ def test_near_duplicate_groups_match_pairwise_comparison(docs, no_docs):
             if b < a and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return {(i, len(s), group[i]) for i, s in sets.items()}
+
+
+def test_near_duplicate_groups_match_pairwise_comparison(docs, no_docs):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect() if r.doc_id is not None}
-    assert got == {(i, len(s), group[i]) for i, s in sets.items()}
+    assert got == pairwise_groups(docs)
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_near_copies_with_different_edits_match_pairwise_comparison(spark):
+    # Made-up copies of one text with up to four words replaced; many pairs are not similar themselves.
+    draw, rows = random.Random(3), []
+    for i in range(150):
+        words = [f"w{k}" for k in range(80)]
+        for k in draw.sample(range(80), draw.randrange(5)):
+            words[k] = f"x{draw.randrange(12)}"
+        rows.append((i, " ".join(words[: draw.choice((80, 70, 60))])))
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.near_duplicate_groups(copies).collect()} == pairwise_groups(copies)
+
+
 def test_packed_pieces_cover_every_document_once(docs, no_docs):
     rows = packing.pack(docs, (64, 128, 256)).collect()
     held: dict = {}
