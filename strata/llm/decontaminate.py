@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import mix, text_slices, words_of
+from strata.llm.workers import tidy
 from strata.sources.tables import read_table
 
 FEATURES = 1 << 14
@@ -70,9 +71,9 @@ def corpus_sketch(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 held[row] += np.frombuffer(sums.as_py(), np.float32)
         yield pa.RecordBatch.from_pydict({"row": pa.array(held, pa.int32()), "sums": pa.array([v.tobytes() for v in held.values()], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(sketch, "row int, sums binary")
+    parts = docs.select("text").mapInArrow(tidy(sketch), "row int, sums binary")
     out = np.zeros((SKETCH_ROWS + 1, FEATURES))
-    for r in parts.repartition(SKETCH_ROWS + 1, "row").mapInArrow(add, "row int, sums binary").collect():
+    for r in parts.repartition(SKETCH_ROWS + 1, "row").mapInArrow(tidy(add), "row int, sums binary").collect():
         out[r["row"]] = np.frombuffer(r["sums"])
     return out[0], out[1:]
 

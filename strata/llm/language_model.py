@@ -26,6 +26,7 @@ from pyspark.sql import Window
 
 from strata.llm.tokens import Encoder, default_encoder
 from strata.llm.words import LOWER, text_slices, words_of
+from strata.llm.workers import tidy
 from strata.session import materialize_table
 from strata.sources.tables import read_table
 
@@ -134,7 +135,7 @@ def _common_words(docs: DataFrame) -> np.ndarray:
                 h, n = np.unique(words_of(data, offsets).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], ["h", "n"])
 
-    top = docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).filter("n > 1").orderBy(F.desc("n"), "h").limit(COMMON_WORDS)
+    top = docs.select("text").mapInArrow(tidy(count), "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).filter("n > 1").orderBy(F.desc("n"), "h").limit(COMMON_WORDS)
     return np.sort(top.select("h").toArrow()["h"].to_numpy().view(np.uint64))
 
 
@@ -156,7 +157,7 @@ def _count_common(docs: DataFrame, common: np.ndarray) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
-    found = docs.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    found = docs.select("text").mapInArrow(tidy(count), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(common), np.int64)
     out[found["at"].to_numpy()] = found["n"].to_numpy()
     return out
@@ -197,7 +198,7 @@ def _encode(docs: DataFrame, encoder: Encoder, common: np.ndarray, counts: np.nd
                     pa.array([ids[stop[a] : stop[b]].tobytes() for a, b in zip(r, r[1:])], pa.binary()),
                 ], [f.split()[0] for f in ENCODED.split(", ")])
 
-    return materialize_table(docs.withColumn("id", F.monotonically_increasing_id()).select("id", "doc_id", "held_out", "text").mapInArrow(encode, ENCODED))
+    return materialize_table(docs.withColumn("id", F.monotonically_increasing_id()).select("id", "doc_id", "held_out", "text").mapInArrow(tidy(encode), ENCODED))
 
 
 def _rare_words(encoded: DataFrame) -> DataFrame:
@@ -213,7 +214,7 @@ def _rare_words(encoded: DataFrame) -> DataFrame:
                 h, n = np.unique(np.frombuffer(rare, np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(h), pa.array(np.full(len(h), i)), pa.array(n.astype(np.int32)), pa.array(np.full(len(h), not held_out))], ["h", "id", "n", "train"])
 
-    rows = encoded.filter(F.octet_length("rare") > 0).select("id", "held_out", "rare").mapInArrow(spread, "h long, id long, n int, train boolean")
+    rows = encoded.filter(F.octet_length("rare") > 0).select("id", "held_out", "rare").mapInArrow(tidy(spread), "h long, id long, n int, train boolean")
     by = Window.partitionBy("h")
     c, first = F.sum(F.when(F.col("train"), F.col("n")).otherwise(0)).over(by), F.min(F.when(F.col("train"), F.col("id"))).over(by)
     rows = rows.select("id", "n", c.alias("c"), (F.col("id") == first).alias("new"))
@@ -247,7 +248,7 @@ def _word_topics(training: DataFrame, words: np.ndarray, end: int) -> np.ndarray
             total += h.T @ h
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "x"])
 
-    found = training.select("ids").mapInArrow(together, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
+    found = training.select("ids").mapInArrow(tidy(together), "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
     m = np.zeros(len(words) ** 2)
     m[found["at"].to_numpy()] = found["x"].to_numpy()
     m = m.reshape(len(words), len(words))
@@ -279,7 +280,7 @@ def _subword_counts(training: DataFrame, size: int, words: np.ndarray, topics: n
                 u, c = np.unique(ids.astype(np.int64) * TOPICS + np.repeat(topic, np.diff(rows)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(c)], ["code", "n"])
 
-    found = training.select("ids").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    found = training.select("ids").mapInArrow(tidy(count), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     found = found.groupBy(F.expr("code div " + str(TOPICS)).alias("at")).agg(F.sum("n").alias("n"), F.max_by(F.col("code") % TOPICS, F.struct("n", "code")).alias("topic")).toArrow()
     counts, topic = np.zeros(size, np.int64), np.zeros(size, np.int64)
     counts[found["at"].to_numpy()], topic[found["at"].to_numpy()] = found["n"].to_numpy(), found["topic"].to_numpy()
@@ -308,7 +309,7 @@ def _train(training: DataFrame, classes: np.ndarray, class_counts: np.ndarray) -
                 flat = np.concatenate([own.p[k].ravel() for k in SHAPES]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))], ["at", "x", "n"])
 
-        mean = share.mapInArrow(fit, "at long, x double, n double").groupBy("at").agg((F.sum("x") / F.sum("n")).alias("x")).orderBy("at").toArrow()["x"].to_numpy()
+        mean = share.mapInArrow(tidy(fit), "at long, x double, n double").groupBy("at").agg((F.sum("x") / F.sum("n")).alias("x")).orderBy("at").toArrow()["x"].to_numpy()
         if len(mean):
             cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])[:-1]
             model = AttentionModel({k: v.reshape(s).astype(np.float32) for (k, s), v in zip(SHAPES.items(), np.split(mean, cuts))})

@@ -21,6 +21,7 @@ from pyspark.sql import Window
 
 from strata.llm.components import connected_components
 from strata.llm.words import mix, text_slices, words_of
+from strata.llm.workers import tidy
 from strata.session import materialize_table
 from strata.sources.tables import read_table
 
@@ -65,7 +66,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
                 n[row], sig[row] = len(s), signature(s)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sig, pa.int64())], ["doc_id", "n_shingles", "sig"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(summarise, "doc_id long, n_shingles long, sig long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(summarise), "doc_id long, n_shingles long, sig long")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +82,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             kept = n > 2
             yield pa.RecordBatch.from_arrays([pa.array(shingles[kept].view(np.int64)), pa.array(n[kept], pa.int64())], ["shingle", "n"])
 
-    top = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = docs.select("text").mapInArrow(tidy(count), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = top.orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENCIES).toArrow()
     shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
@@ -113,7 +114,7 @@ def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFram
             columns = [np.concatenate(c) for c in zip(*out)] if out else [np.array([], t) for t in (np.int64, np.int64, np.int64, np.int64, bool)]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3].astype(np.int32)), pa.array(columns[4])], ["shingle", "sig", "n", "most", "known"])
 
-    rows = docs.select("text").mapInArrow(lead, "shingle long, sig long, n int, most int, known boolean")
+    rows = docs.select("text").mapInArrow(tidy(lead), "shingle long, sig long, n int, most int, known boolean")
     # Frequent shingles are shared for certain; only rare ones are gathered to see whether they are.
     alone = F.when(F.col("known"), F.col("sig")).otherwise(0)
     by = Window.partitionBy("shingle", alone)
@@ -144,7 +145,7 @@ def _sets(docs: DataFrame, sigs: DataFrame) -> DataFrame:
                     out[sig] = np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), pa.array(out.values(), pa.binary())], ["sig", "shingles"])
 
-    return docs.select("text").mapInArrow(keep, "sig long, shingles binary")
+    return docs.select("text").mapInArrow(tidy(keep), "sig long, shingles binary")
 
 
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:

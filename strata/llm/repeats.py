@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import BATCH_BYTES, RangeHashes, mix, text_slices
+from strata.llm.workers import tidy
 from strata.sources.tables import read_table
 
 LENGTH = 100
@@ -91,7 +92,7 @@ def _shared_anchors(docs: DataFrame) -> np.ndarray:
             anchors, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.array([], np.uint64), np.array([], np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int32))], ["anchor", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
+    counted = docs.select("text").mapInArrow(tidy(count), "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
     bits = counted.select(F.pmod("anchor", F.lit(1 << HINT_BITS)).alias("bit"))
     word, mask = F.expr("bit div 64").alias("w"), F.expr("shiftleft(1L, cast(bit % 64 as int))")
     words = bits.groupBy(word).agg(F.bit_or(mask).alias("bits")).toArrow()
@@ -147,8 +148,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         if size:
             yield later_strings(pa.Table.from_batches(held).combine_chunks())
 
-    blocks = docs.select("doc_id", "key", "text").mapInArrow(emit, BLOCKS)
-    return blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(settle, "key long, start long, strings int")
+    blocks = docs.select("doc_id", "key", "text").mapInArrow(tidy(emit), BLOCKS)
+    return blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(tidy(settle), "key long, start long, strings int")
 
 
 def later_strings(blocks: pa.Table) -> pa.RecordBatch:
@@ -172,8 +173,8 @@ def later_strings(blocks: pa.Table) -> pa.RecordBatch:
         order = np.lexsort((start[block] + place, doc_id[block], prefix))
         equal = prefix[order][1:] == prefix[order][:-1]
         pair = np.flatnonzero(equal)
-        for i in range(0, len(pair), 1 << 16):
-            p = pair[i : i + (1 << 16)]
+        for i in range(0, len(pair), 1 << 13):
+            p = pair[i : i + (1 << 13)]
             x, y = (data[at[order[q]][:, None] + np.arange(LENGTH)] for q in (p, p + 1))
             equal[p] = (x == y).all(axis=1)
         again = np.zeros(len(block), bool)
