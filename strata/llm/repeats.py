@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import BATCH_BYTES, RangeHashes, mix, text_slices
-from strata.llm.workers import tidy
+from strata.llm.workers import release_memory, tidy
 from strata.sources.tables import read_table
 
 LENGTH = 100
 ANCHOR = 24
 HINT_BITS = 26
-BLOCKS_AT_ONCE = 20_000
+BLOCKS_AT_ONCE = 4_000
 FIRST_ID = -(2**63)
 BLOCKS = "anchor long, doc_id long, key long, start long, strings int, body binary"
 
@@ -142,16 +142,24 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 anchors = rows["anchor"].to_numpy()
                 # The last anchor may go on in the next batch.
                 end = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
-                if end:
-                    yield later_strings(rows.slice(0, end))
+                yield from _settled(rows.slice(0, end))
                 held, size = rows.slice(end).to_batches(), len(rows) - end
         if size:
-            yield later_strings(pa.Table.from_batches(held).combine_chunks())
+            yield from _settled(pa.Table.from_batches(held).combine_chunks())
 
     blocks = docs.select("doc_id", "key", "text").mapInArrow(tidy(emit), BLOCKS)
     return blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(tidy(settle), "key long, start long, strings int")
 
 
+def _settled(blocks: pa.Table):
+    """The later strings of blocks sorted by anchor, some whole anchors at a time."""
+    anchors, at = blocks["anchor"].to_numpy(), 0
+    while at < len(anchors):
+        end = int(np.searchsorted(anchors, anchors[min(at + BLOCKS_AT_ONCE, len(anchors)) - 1], "right"))
+        yield later_strings(blocks.slice(at, end - at))
+        at = end
+
+
 def later_strings(blocks: pa.Table) -> pa.RecordBatch:
     """Of the strings in some blocks, sorted by anchor, the runs that also start earlier in another."""
     anchor, doc_id, key, start, strings = (blocks[c].to_numpy().astype(np.int64) for c in ("anchor", "doc_id", "key", "start", "strings"))
@@ -216,6 +224,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def kept(text: pa.Array, runs: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array([k.decode("utf-8", "ignore") for _, k, _ in _cut(text, runs)], pa.string())
 
     out = _with_runs(docs)

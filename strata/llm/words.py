@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BATCH_BYTES = 1 << 19
+BATCH_BYTES = 1 << 18
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 _BASE = 0x9E3779B97F4A7C15
