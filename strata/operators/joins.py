@@ -1,4 +1,4 @@
-"""Join helpers: conformed-key joins, size-checked broadcasts and anti joins."""
+"""Join helpers: size-checked broadcasts and anti joins."""
 
 from __future__ import annotations
 
@@ -14,32 +14,10 @@ BROADCAST_MAX_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Marks ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned unmarked, so
-    the planner shuffles them (or the adaptive runtime broadcasts them if their measured
-    shuffle output turns out small).
+    Larger inputs are returned unmarked, so the planner shuffles them (or the adaptive
+    runtime broadcasts them if their measured shuffle output turns out small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def conformed_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "left",
-) -> DataFrame:
-    """Joins on text keys compared with trailing spaces removed and upper-cased.
-
-    The conformed key is computed in a projection on each side, so the join stays a plain
-    equi-join that the planner can broadcast, shuffle-hash or sort-merge; both original key
-    columns are kept.
-    """
-    lk, rk = "_jk_l", "_jk_r"
-    lhs = left.withColumn(lk, conform_key(left_key))
-    rhs = right.withColumn(rk, conform_key(right_key))
-    joined = lhs.join(rhs, lhs[lk] == rhs[rk], how)
-    return joined.drop(lk, rk) if how not in ("left_anti", "left_semi") else joined.drop(lk)
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def anti_join(
