@@ -1,16 +1,17 @@
 """Scores documents with a small causal self-attention model over subword ids.
 
 Texts are encoded with a public subword vocabulary, to which the corpus's common words are
-added as ids of their own; rarer words are spelled in subwords. The model predicts the class of the next
-subword from the classes before it; which subword of the class follows is given by the counts
-of the whole training corpus. Documents are cut into overlapping windows: each window gives
+added as ids of their own; rarer words are spelled in subwords. The model reads every id by an
+embedding of its own, added to one that its class shares, so an id it never met is read as its
+class. It predicts the class of the next subword; which subword of the class follows is given by
+the counts of the whole training corpus. Documents are cut into overlapping windows: each window gives
 its first half as context and scores its second half, so every token is scored once with at
 least ``STEP`` tokens of context where the document has them. Windows are scored in batches of
 masked attention in numpy.
 
-Training runs on the executors: in each round every task fits the shared parameters to its own
-share of the training documents, and the results are averaged by the number of tokens behind
-them. The tokens trained on are a fixed share of the corpus, so they grow with it.
+Training runs on the executors: in each round every task fits the parameters to its own part of
+the training documents, and the results are averaged by the number of tokens behind them. Every
+training document is used in every round.
 
 Every document also gets a baseline, the log-probability of its words under their corpus
 frequencies, which tells how much the model gains from subwords and order.
@@ -38,33 +39,43 @@ CLASSES = 24 + 6 * 6 + 20 + 6 * 8
 TOPICS, TOPIC_WORDS = 6, 64
 WORD_CLASSES, SUBWORD_CLASSES = (24, 6), (20, 8)
 START = CLASSES  # stands before the first token
-ROUNDS, TRAINED_SHARE = 3, 8
+ROUNDS = 3
+OWN_RATE = 5  # how much faster than the shared parameters an id's own embedding learns at first
 COMMON_WORDS = 1 << 20
 END = 0x7E57E2D0C5
 SHAPES = {"embed": (CLASSES + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
           "near": (2 * STEP,), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+# Parameters travel as rows of WIDTH numbers, which every shape fills completely.
+SHARED_ROWS = sum(int(np.prod(s)) for s in SHAPES.values()) // WIDTH
+NUMBERS = [f"x{i}" for i in range(WIDTH)]
 ENCODED = "id long, doc_id long, held_out boolean, n_tokens long, common_sum double, common_known long, rare binary, ids binary"
 
 
 class AttentionModel:
-    """One layer of single-head attention with a residual path, a bias by distance and a softmax over classes."""
+    """One layer of single-head attention with a residual path, a bias by distance and a softmax over classes.
 
-    def __init__(self, parameters: dict[str, np.ndarray]):
-        self.p = parameters
+    ``classes`` holds the class of every id and, last, that of the mark before the first token.
+    """
+
+    def __init__(self, parameters: dict[str, np.ndarray], classes: np.ndarray):
+        self.p, self.classes = parameters, classes
 
     @staticmethod
-    def initial(class_counts: np.ndarray) -> AttentionModel:
+    def initial(class_counts: np.ndarray, classes: np.ndarray | None = None) -> AttentionModel:
+        """An untrained model; without ``classes`` every class is one id."""
+        classes = np.append(np.arange(CLASSES) if classes is None else classes, START)
         draw = np.random.default_rng(5)
         p = {k: (draw.normal(size=s) * 0.2).astype(np.float32) for k, s in SHAPES.items()}
         p["near"] = (-0.3 * np.arange(2 * STEP)).astype(np.float32)
         p["out"] *= 0.1
         p["bias"] = np.log((class_counts + 1) / (class_counts + 1).sum()).astype(np.float32)
-        return AttentionModel(p)
+        p["own"] = np.zeros((len(classes), WIDTH), np.float32)
+        return AttentionModel(p, classes)
 
     def forward(self, windows: np.ndarray):
         """Log-probabilities of the classes at the last ``STEP`` places of each window, and what training needs."""
         p = self.p
-        x = p["embed"][windows[:, :-1]]
+        x = p["embed"][self.classes[windows[:, :-1]]] + p["own"][windows[:, :-1]]
         asked = x[:, STEP - 1 :]
         q, k, v = asked @ p["query"], x @ p["key"], x @ p["value"]
         distance = np.arange(STEP - 1, 2 * STEP - 1)[:, None] - np.arange(2 * STEP - 1)
@@ -78,11 +89,14 @@ class AttentionModel:
         return logits, (x, asked, q, k, v, distance, weight, hidden)
 
     def gradients(self, windows: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean negative log-probability of the scored places."""
+        """Gradients of the mean negative log-probability of the scored places.
+
+        Those of the ids' own embeddings are given for the distinct ids read, in ascending order.
+        """
         p, (logits, (x, asked, q, k, v, distance, weight, hidden)) = self.p, self.forward(windows)
         d = np.exp(logits)
         rows = np.arange(len(d))
-        d[rows, np.minimum(windows[:, STEP:].ravel(), CLASSES - 1)] -= 1
+        d[rows, np.minimum(self.classes[windows[:, STEP:]].ravel(), CLASSES - 1)] -= 1
         d *= scored.reshape(-1, 1) / max(1, scored.sum())
         g = {"out": hidden.reshape(-1, WIDTH).T @ d, "bias": d.sum(axis=0)}
         dh = (d @ p["out"].T).reshape(hidden.shape)
@@ -95,25 +109,39 @@ class AttentionModel:
         g |= {"query": flat(asked).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
         dx = dk @ p["key"].T + dv @ p["value"].T
         dx[:, STEP - 1 :] += dh + dq @ p["query"].T
+        read, back = np.unique(windows[:, :-1], return_inverse=True)
+        order = np.argsort(back.ravel(), kind="stable")
+        g["own"] = np.add.reduceat(flat(dx)[order], np.searchsorted(back.ravel()[order], np.arange(len(read))))
         g["embed"] = np.zeros(SHAPES["embed"], np.float32)
-        np.add.at(g["embed"], windows[:, :-1].ravel(), flat(dx))
+        np.add.at(g["embed"], self.classes[read], g["own"])
         return g
 
-    def fit(self, batches, rate: float = 0.01) -> int:
-        """Adam over batches of (windows, scored); returns the number of tokens seen."""
+    def fit(self, batches, rate: float = 0.01) -> tuple[int, np.ndarray]:
+        """Fits to batches of (windows, scored); returns the number of tokens seen and how often each id was read.
+
+        Shared parameters follow Adam. The ids' own embeddings follow Adagrad with one rate an
+        id, so that rare ids learn from their few places.
+        """
+        times, squares = np.zeros(len(self.classes), np.int64), np.zeros(len(self.classes), np.float32)
         m = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
         v, seen, t = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}, 0, 0
         for windows, scored in batches:
             t, seen = t + 1, seen + int(scored.sum())
-            for k, g in self.gradients(windows, scored).items():
+            gradients = self.gradients(windows, scored)
+            read, n = np.unique(windows[:, :-1], return_counts=True)
+            own = gradients.pop("own")
+            times[read] += n
+            squares[read] += (own * own).mean(axis=1)
+            self.p["own"][read] -= (OWN_RATE * rate) * own / (np.sqrt(squares[read]) + np.float32(1e-6))[:, None]
+            for k, g in gradients.items():
                 m[k] = 0.9 * m[k] + 0.1 * g
                 v[k] = 0.99 * v[k] + 0.01 * g * g
                 step = rate * (m[k] / (1 - 0.9**t)) / (np.sqrt(v[k] / (1 - 0.99**t)) + 1e-6)
                 self.p[k] = (self.p[k] - step).astype(np.float32)
-        return seen
+        return seen, times
 
 
-def windows_of(classes: np.ndarray, rows: np.ndarray, size: int = 1024):
+def windows_of(ids: np.ndarray, rows: np.ndarray, start_mark: int, size: int = 1024):
     """Yields (windows, index of the scored tokens, mask): every token is scored in one window."""
     counts = np.diff(rows)
     each = -(-counts // STEP)
@@ -122,8 +150,8 @@ def windows_of(classes: np.ndarray, rows: np.ndarray, size: int = 1024):
     for i in range(0, len(start), size):
         at = start[i : i + size, None] + np.arange(-STEP, STEP)
         lo, hi = rows[row[i : i + size], None], rows[row[i : i + size] + 1, None]
-        windows = np.where((at >= lo) & (at < hi), classes[at.clip(0, len(classes) - 1)], START)
-        yield windows, at[:, STEP:].clip(0, len(classes) - 1), at[:, STEP:] < hi
+        windows = np.where((at >= lo) & (at < hi), ids[at.clip(0, len(ids) - 1)], start_mark)
+        yield windows, at[:, STEP:].clip(0, len(ids) - 1), at[:, STEP:] < hi
 
 
 def _common_words(docs: DataFrame) -> np.ndarray:
@@ -288,34 +316,51 @@ def _subword_counts(training: DataFrame, size: int, words: np.ndarray, topics: n
 
 
 def _train(training: DataFrame, classes: np.ndarray, class_counts: np.ndarray) -> AttentionModel:
-    """Rounds of local training on every task's share, averaged by tokens seen."""
-    model, end = AttentionModel.initial(class_counts), len(classes) - 1
-    share = training.filter(F.pmod(F.xxhash64("id"), F.lit(TRAINED_SHARE)) == 0).select("ids")
+    """Rounds of local training on every task's documents, averaged by tokens seen.
+
+    An id's own embedding is averaged over the tasks that read the id, by how often they did.
+    """
+    model, size = AttentionModel.initial(class_counts, classes), len(classes)
     for turn in range(ROUNDS):
-        shared = training.sparkSession.sparkContext.broadcast((model.p, classes))
+        shared = training.sparkSession.sparkContext.broadcast((model.p, model.classes))
 
         def fit(batches):
             p, classes = shared.value
-            own = AttentionModel({k: v.copy() for k, v in p.items()})
+            own = AttentionModel({k: v.copy() for k, v in p.items()}, classes)
 
             def parts():
                 for batch in _small(batches):
-                    ids, rows = _ids(batch, 0, end)
-                    for windows, _, scored in windows_of(classes[ids], rows, 32):
+                    ids, rows = _ids(batch, 0, size - 1)
+                    for windows, _, scored in windows_of(ids, rows, size, 32):
                         yield windows, scored.astype(np.float32)
 
-            seen = own.fit(parts(), 0.01 / (1 + turn))
+            seen, times = own.fit(parts(), 0.01 / (1 + turn))
             if seen:
-                flat = np.concatenate([own.p[k].ravel() for k in SHAPES]).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))], ["at", "x", "n"])
-
-        mean = share.mapInArrow(tidy(fit), "at long, x double, n double").groupBy("at").agg((F.sum("x") / F.sum("n")).alias("x")).orderBy("at").toArrow()["x"].to_numpy()
+                read = np.flatnonzero(times)
+                flat = np.concatenate([own.p[k].ravel() for k in SHAPES]).reshape(-1, WIDTH)
+                yield _rows(np.arange(len(flat)), np.full(len(flat), seen), flat)
+                for i in range(0, len(read), 10_000):
+                    at = read[i : i + 10_000]
+                    yield _rows(SHARED_ROWS + at, times[at], own.p["own"][at])
+
+        found = training.select("ids").mapInArrow(tidy(fit), "at long, n long, " + ", ".join(f"{x} float" for x in NUMBERS))
+        mean = found.groupBy("at").agg(*((F.sum(F.col(x) * F.col("n").cast("double")) / F.sum("n")).cast("float").alias(x) for x in NUMBERS)).toArrow()
         if len(mean):
+            rows = np.concatenate([np.zeros((SHARED_ROWS, WIDTH), np.float32), model.p["own"]])
+            at = mean["at"].to_numpy()
+            for i, x in enumerate(NUMBERS):
+                rows[at, i] = mean[x].to_numpy()
             cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])[:-1]
-            model = AttentionModel({k: v.reshape(s).astype(np.float32) for (k, s), v in zip(SHAPES.items(), np.split(mean, cuts))})
+            p = {k: v.reshape(s) for (k, s), v in zip(SHAPES.items(), np.split(rows[:SHARED_ROWS].ravel(), cuts))}
+            model = AttentionModel(p | {"own": rows[SHARED_ROWS:]}, model.classes)
     return model
 
 
+def _rows(at: np.ndarray, n: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+    """Rows of parameters with their places and the number of tokens behind them."""
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(n), *(pa.array(c) for c in np.ascontiguousarray(x.T))], ["at", "n", *NUMBERS])
+
+
 def score(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Scores documents (doc_id, text, held_out), learning from those that are not held out.
 
@@ -355,18 +400,18 @@ def score(docs: DataFrame, encoder: Encoder) -> DataFrame:
     class_counts = np.bincount(classes, counts + 0.5, CLASSES)
     within = np.log((counts + 0.5) / class_counts[classes])
     model = _train(training, classes, class_counts)
-    shared = docs.sparkSession.sparkContext.broadcast((model.p, classes, within))
+    shared = docs.sparkSession.sparkContext.broadcast((model.p, model.classes, within))
 
     @F.arrow_udf("double")
     def log_probability(texts: pa.Array) -> pa.Array:
         p, classes, within = shared.value
-        model, out = AttentionModel(p), []
+        model, out = AttentionModel(p, classes), []
         for batch in _small([pa.RecordBatch.from_arrays([texts], ["ids"])], 200):
             ids, rows = _ids(batch, 0, size - 1)
-            known, total = classes[ids], within[ids]
-            for windows, at, scored in windows_of(known, rows):
+            total = within[ids]
+            for windows, at, scored in windows_of(ids, rows, size):
                 logits = model.forward(windows)[0]
-                logits = logits[np.arange(len(logits)), np.minimum(windows[:, STEP:].ravel(), CLASSES - 1)]
+                logits = logits[np.arange(len(logits)), np.minimum(classes[windows[:, STEP:]].ravel(), CLASSES - 1)]
                 total[at[scored]] += logits[scored.ravel()]
             sums = np.append(0, np.cumsum(total))
             out.append((sums[rows[1:]] - sums[rows[:-1]]) / np.log(10))

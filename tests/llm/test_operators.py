@@ -189,3 +189,27 @@ def test_attention_gradients_match_finite_differences():
         low = loss()
         model.p[name][at] += 1e-4
         assert abs((high - low) / 2e-4 - gradients[name][at]) < 1e-3 * max(1, abs(gradients[name][at]))
+
+
+def test_language_model_learns_from_every_training_document(spark):
+    import numpy as np
+
+    classes = np.arange(40) % 4
+    untrained = language_model.AttentionModel.initial(np.ones(language_model.CLASSES)).p
+    for i in range(4):
+        ids = np.array([3, 1, 4, 1, 5, 9, 2, 6] * 4, np.uint32).tobytes()
+        model = language_model._train(spark.createDataFrame([(i, ids)], "id long, ids binary"), classes, np.ones(language_model.CLASSES))
+        assert not np.array_equal(model.p["bias"], untrained["bias"])
+
+
+def test_order_of_any_two_words_changes_the_score(spark, docs):
+    known = docs.filter("doc_id < 60").selectExpr("doc_id", "text", "false AS held_out")
+    words = list(dict.fromkeys(known.filter("doc_id = 20").first().text.split()))[:20]
+    swapped = [words]
+    for a in range(len(words)):
+        for b in range(a):
+            swapped.append([words[b] if i == a else words[a] if i == b else w for i, w in enumerate(words)])
+    asked = spark.createDataFrame([(100 + i, " ".join(w), True) for i, w in enumerate(swapped)], "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in language_model.score(known.union(asked), tokens.default_encoder()).filter("held_out").collect()}
+    assert len(scores) == len(swapped)
+    assert all(abs(scores[100 + i] - scores[100]) > 1e-9 for i in range(1, len(swapped)))
