@@ -158,6 +158,18 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert bad > 0.5 > max(good, empty)
 
 
+def test_symbols_at_word_ends_doubled_letters_and_spaced_letters_are_read(spark):
+    restore = toxicity.Restorer(toxicity.trigrams(["ass", "shit", "stupid", "moron", "other", "words"] * 50))
+    disguised = ("a$$", "@$$", "shi+", "stuupid", "mooron", "(words)")
+    assert [toxicity.restored(w, restore) for w in disguised] == ["ass", "ass", "shit", "stupid", "moron", "words"]
+    assert "boob" in toxicity.distinct_words("b o o b")
+    assert "дурак" in toxicity.distinct_words("ты д у р а к")
+    assert toxicity.distinct_words("a b c word") == {"a", "b", "c", "word"}
+    # Made-up weights: a word spelled with a doubled letter keeps its own reading.
+    model = toxicity.ToxicityModel(restore.counts, {"boob": 3.0, "shit": 2.0})
+    assert model.evidence(["b o o b", "shi+ happens", "other words"]).tolist() == [[3.0, 0.0], [2.0, 0.0], [0.0, 0.0]]
+
+
 def test_benchmark_items_are_found_with_words_missing(spark, docs, no_docs):
     items = [(r.doc_id, " ".join(r.text.split()[:18])) for r in docs.filter("doc_id between 20 and 24").collect()]
     benchmark = spark.createDataFrame([*items, (99, None), (98, "")], "item_id long, text string")
