@@ -34,8 +34,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
-    return packing.pack(docs)
+    """Packs the documents into training sequences; every piece comes with its bytes."""
+    return packing.pack(docs, content=True)
 
 
 STAGES = [

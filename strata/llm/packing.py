@@ -64,19 +64,25 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...], overhead: int = OVERHEA
     return placed, [next(c for c in lengths if c >= n) for n in used]
 
 
-def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, text: str = "text") -> DataFrame:
+def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, text: str = "text", content: bool = False) -> DataFrame:
     """Packs documents, measured in UTF-8 bytes plus one end mark, into sequences.
 
     Returns one row per piece: sequence_id, capacity, doc_id, piece (0 for the first piece
     of a document), piece_tokens and offset (where the piece starts in its sequence). A NULL
     or empty text is its end mark alone. Rows that repeat a doc_id are packed each.
+
+    With ``content`` every row also holds the bytes of its piece, without the end mark. Texts
+    are found again by their SHA-256, so they never pass through the packing itself.
     """
     top = max(lengths)
+    kept = ["digest"] if content else []
+    if content:
+        docs = docs.withColumn("digest", F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), size.alias("n"))
+    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), size.alias("n"), *kept)
     pieces = sized.select(
-        "doc_id", "n", F.posexplode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / top))).alias("p", "piece")
-    ).select("doc_id", "piece", F.least(F.col("n") - F.col("piece") * top, F.lit(top)).alias("piece_tokens"))
+        "doc_id", "n", *kept, F.posexplode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / top))).alias("p", "piece")
+    ).select("doc_id", "piece", F.least(F.col("n") - F.col("piece") * top, F.lit(top)).alias("piece_tokens"), *kept)
     groups = sized.select(F.sum(F.ceil(F.col("n") / top))).first()[0] or 0
     groups = int(groups) // GROUP_PIECES + 1
     # The piece number is part of the hash, so one very long document is spread as well.
@@ -89,9 +95,20 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, text: str = "text"
         pdf["offset"] = pdf.groupby("b").piece_tokens.cumsum() - pdf.piece_tokens
         pdf["capacity"] = [capacity[b] for b in placed]
         pdf["sequence_id"] = [f"{key[0]}-{b}" for b in placed]
-        return pdf[["sequence_id", "capacity", "doc_id", "piece", "piece_tokens", "offset"]]
-
-    return pieces.groupBy("g").applyInPandas(fill, PACKED)
+        return pdf[["sequence_id", "capacity", "doc_id", "piece", "piece_tokens", "offset", *kept]]
+
+    packed = pieces.groupBy("g").applyInPandas(fill, PACKED + ", digest binary" * content)
+    if not content:
+        return packed
+    data = docs.select("digest", size.alias("n"), F.coalesce(text, F.lit("")).cast("binary").alias("data"))
+    cuts = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / top)),
+        lambda p: F.substring(F.col("data"), (p * top + 1).cast("int"), F.lit(top)),
+    )
+    # Equal texts have equal pieces, of which one serves all.
+    cut = data.select("digest", F.posexplode(cuts).alias("piece", "content"))
+    cut = cut.groupBy("digest", F.col("piece").cast("long").alias("piece")).agg(F.first("content").alias("content"))
+    return packed.join(cut, ["digest", "piece"]).select(*packed.drop("digest").columns, "content")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,6 +105,28 @@ def test_packed_pieces_cover_every_document_once(docs, no_docs):
     assert packing.pack(no_docs).count() == 0
 
 
+def test_sequences_can_be_built_from_the_last_pipeline_stage(spark, docs, no_docs):
+    import corpus_pipeline
+
+    # A text over several pieces, and one that fills its piece exactly, so that the end mark stands alone.
+    long = spark.createDataFrame([(70, "é1234567" * 9000, 0.0, 1), (71, "x" * 32768, 0.0, 1), (71, "y" * 32768, 0.0, 1)], docs.schema)
+    given = docs.union(long)
+    rows = corpus_pipeline.pack_sequences(spark, given, "").collect()
+    sequences: dict = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        whole = sequences.setdefault(r.sequence_id, bytearray())
+        assert len(whole) == r.offset
+        whole += bytes(r.content) + b"\0" * (r.piece_tokens - len(r.content))
+    pieces = sorted(((r.doc_id or -1, r.piece, bytes(r.content)) for r in rows))
+    expected = []
+    for r in given.collect():
+        data = (r.text or "").encode()
+        expected += [(r.doc_id or -1, i // 32768, data[i : i + 32768]) for i in range(0, len(data) + 1, 32768)]
+    assert pieces == sorted(expected)
+    assert sum(map(len, sequences.values())) == sum(len((r.text or "").encode()) + 1 for r in given.collect())
+    assert corpus_pipeline.pack_sequences(spark, no_docs, "").count() == 0
+
+
 def test_archive_returns_every_page(spark, scratch):
     long = "<p>é" + "x\r\n\r\n" * 60
     pages = [(3, "http://a", long), (1, "http://b c", long), (2, None, "short"), (4, "u", "short"), (5, "u", None), (1, "http://b c", long), (None, "u", long)]
