@@ -99,15 +99,15 @@ def decode_int_date(c: str | Column, strict: bool = False) -> Column:
     """``yyyyMMdd`` integer to date.
 
     NULL for NULL, zero or negative values and for values whose decimal text is not eight
-    characters long. An eight-digit value that names no real day gives NULL, or raises an
-    error when ``strict`` (a strict load refuses such rows).
+    characters long. An eight-digit value that names no real day gives NULL. With ``strict`` any
+    text of eight characters, sign included, that names no real day is an error instead.
     """
     v = col(c)
     day = _real_day(v)
     if not strict:
         return day
-    eight_digits = _int_date_parts(v)[0]
-    return F.when(eight_digits & day.isNull(), F.raise_error(F.concat(
+    eight_characters = _int_date_parts(v)[0] | ((v <= -1000000) & (v >= -9999999))
+    return F.when(eight_characters & day.isNull(), F.raise_error(F.concat(
         F.lit("impossible yyyyMMdd date: "), v.cast("string")))).otherwise(day).cast("date")
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import merges as M
+from strata.plans.deliveries import store_lines
 from strata.plans.layers import Layers
+from strata.plans.pipelines import load_silver
 from strata.sources import extracts as X
 from strata.sources.tables import read_table
 from strata.sources.warehouse import Warehouse, new_version
@@ -16,16 +18,19 @@ def _delivered(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def customer_upsert_from_extracts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merges delivered customer changes into the silver customer table and returns it.
+    """Merges delivered customer changes into the stored silver customer table and returns it.
 
-    The merged table replaces the warehouse's silver customer table as a new version;
-    applying the same changes again writes an equal table.
+    The table is loaded from the source customers if there is none yet. Earlier merges stay, and
+    applying the same changes again gives an equal table.
     """
-    layers = Layers(spark, source_dir)
-    merged = M.upsert_customers(layers.customers, _delivered(spark, source_dir, "crm_cust_info"), layers.as_of)
-    wh = warehouse or Warehouse(spark)
-    version = wh.replace(merged, "silver", "crm_cust_info", version=new_version())
-    return spark.read.parquet(version.path)
+    wh = warehouse or Warehouse.of_folder(spark, source_dir)
+    table, run = "crm_cust_info", new_version()
+    if not wh.exists("silver", table):
+        load_silver(wh, lambda t: read_table(spark, source_dir, t), run, tables=(table,))
+    store_lines(wh, X.data_lines(read_table(spark, source_dir, "extract_lines")), table, run)
+    merged = M.upsert_customers(wh.table("silver", table), wh.table("bronze", table))
+    wh.replace(merged, "silver", table, version=f"{run}-delivered")
+    return wh.table("silver", table)
 
 
 def product_history_merge(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

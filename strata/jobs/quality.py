@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import quality as Q
+from strata.plans import suite as S
 from strata.plans.layers import Layers
 from strata.schemas import SOURCE_TABLES
+from strata.sources.warehouse import Warehouse, new_version
 
 
 def customer_id_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,12 +23,7 @@ def product_id_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def untrimmed_text_check(spark: SparkSession, source_dir: str) -> DataFrame:
     b = Layers(spark, source_dir).bronze
-    return Q.untrimmed_text({
-        "crm_cust_info": (b("crm_cust_info"), ["cst_firstname", "cst_lastname"]),
-        "crm_prod_info": (b("crm_prod_info"), ["prd_nm"]),
-        "crm_sales_details": (b("crm_sales_details"), ["sls_ord_num"]),
-        "erp_px_cat_g1v2": (b("erp_px_cat_g1v2"), ["subcat", "maintenance"]),
-    })
+    return Q.untrimmed_text({name: (b(name), columns) for name, columns in S.TRIMMED.items()})
 
 
 def negative_cost_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,3 +132,10 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     b = Layers(spark, source_dir).bronze
     return Q.row_counts({name: b(name) for name in (*SOURCE_TABLES, "extract_lines")})
+
+
+def quality_suite(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, run_id: str | None = None) -> DataFrame:
+    """Runs all checks, stores what they find as ``audit.quality_findings`` and returns the number of findings of each."""
+    wh = warehouse or Warehouse(spark)
+    version = wh.replace(S.findings(Layers(spark, source_dir)), "audit", "quality_findings", version=run_id or new_version())
+    return S.summary(spark.read.parquet(version.path))

@@ -94,6 +94,12 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     return assign_surrogate_keys(rows, PRODUCT_KEY_ORDER, "product_key")
 
 
+def with_attributes(fact: DataFrame, dim: DataFrame, key: str, attributes: tuple[str, ...]) -> DataFrame:
+    """The fact with attributes of one dimension, looked up by surrogate key; rows without a key stay."""
+    d = dim.select(F.col(key).alias("_dim_key"), *attributes)
+    return lookup_join(fact, d, key, "_dim_key").drop("_dim_key")
+
+
 FACT_COLUMNS = [
     "order_number",
     "product_key",

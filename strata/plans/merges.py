@@ -81,6 +81,7 @@ def customer_change_log(base: DataFrame, changes: DataFrame, as_of: str = AS_OF_
 # the end date breaks that tie so numbering is deterministic.
 VERSION_KEY_ORDER = [
     asc("product_number"), asc("valid_from"), asc("product_id"), asc("category"), asc("subcategory"), asc("valid_to"),
+    asc("category_id"),
 ]
 
 
@@ -120,15 +121,23 @@ def sales_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def merge_product_history(base_raw: DataFrame, delivered: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Type-2 product history after merging delivered versions.
+def replace_by_key(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """A cleansed table after replacing all rows of each delivered key by its last delivered row.
 
-    ``base_raw`` holds the raw product versions already loaded; ``delivered`` holds typed
-    extract rows (with ``file_name`` and ``line_no``). A delivered version id replaces all
-    loaded rows of that id (the last delivery in file order wins); new ids open new versions.
-    Validity is then derived again over the merged versions, which closes each version that
-    a newer one now follows. ``change`` says what the merge did to each version: 'opened'
-    (new id), 'replaced' (delivered again), 'closed' (was current, now ends) or 'unchanged'.
+    ``delivered`` has the columns of ``stored`` and the source line (file_name, line_no). Keys are
+    compared ignoring case and trailing spaces; delivered rows without a key are ignored.
+    """
+    rows = delivered.where(F.col(key).isNotNull()).groupBy(conform_key(key).alias("_k")).agg(
+        F.max(F.struct("file_name", "line_no", F.struct(*stored.columns).alias("_row"))).alias("_b")
+    )
+    kept = stored.withColumn("_k", conform_key(key)).join(rows.select("_k"), "_k", "left_anti")
+    return kept.select(*stored.columns).unionByName(rows.select("_b._row.*"))
+
+
+def merged_product_versions(base_raw: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw product versions after a delivery, and the last delivered row of each id.
+
+    A delivered version id replaces all loaded rows of that id.
     """
     raw_cols = BRONZE["crm_prod_info"].fieldNames()
     latest = (
@@ -139,7 +148,20 @@ def merge_product_history(base_raw: DataFrame, delivered: DataFrame, as_of: str
         .select(*raw_cols)
     )
     kept = base_raw.join(latest.select("prd_id"), "prd_id", "left_anti").select(*raw_cols)
-    merged = kept.unionByName(latest)
+    return kept.unionByName(latest), latest
+
+
+def merge_product_history(base_raw: DataFrame, delivered: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Type-2 product history after merging delivered versions.
+
+    ``base_raw`` holds the raw product versions already loaded; ``delivered`` holds typed
+    extract rows (with ``file_name`` and ``line_no``). A delivered version id replaces all
+    loaded rows of that id (the last delivery in file order wins); new ids open new versions.
+    Validity is then derived again over the merged versions, which closes each version that
+    a newer one now follows. ``change`` says what the merge did to each version: 'opened'
+    (new id), 'replaced' (delivered again), 'closed' (was current, now ends) or 'unchanged'.
+    """
+    merged, latest = merged_product_versions(base_raw, delivered)
     history = silver.silver_products(merged, as_of)
     before = silver.silver_products(base_raw, as_of).groupBy("prd_id").agg(
         F.max(F.col("prd_end_dt").isNull()).alias("_was_current")
@@ -162,7 +184,7 @@ def merge_product_history(base_raw: DataFrame, delivered: DataFrame, as_of: str
 PRODUCT_VERSION_HISTORY_SQL = STAR_CTES + """
 SELECT row_number() OVER (ORDER BY product_number NULLS FIRST, valid_from NULLS FIRST, product_id NULLS FIRST,
                                    category NULLS FIRST, subcategory NULLS FIRST,
-                                   valid_to NULLS FIRST)::BIGINT AS version_key, *
+                                   valid_to NULLS FIRST, category_id NULLS FIRST)::BIGINT AS version_key, *
 FROM (
   SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.cat_id AS category_id, k.cat AS category,
          k.subcat AS subcategory, p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to,

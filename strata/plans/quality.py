@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
@@ -27,6 +27,38 @@ from strata.schemas import (
 )
 
 
+# The rules of the row-wise checks, each as a condition that a finding meets.
+def untrimmed(value: str) -> Column:
+    """Leading or trailing spaces; NULL is never a finding."""
+    return F.col(value) != F.trim(value)
+
+
+def unusable_cost() -> Column:
+    return (F.col("prd_cost") < 0) | F.col("prd_cost").isNull()
+
+
+def ends_before_start() -> Column:
+    return F.col("prd_end_dt") < F.col("prd_start_dt")
+
+
+def unusable_int_date(value: str, lo: int = 19000101, hi: int = 20500101) -> Column:
+    v = F.col(value)
+    return v.isNotNull() & ((v <= 0) | (F.length(v.cast("string")) != 8) | (v < lo) | (v > hi))
+
+
+def inconsistent_measures() -> Column:
+    """The product is widened so that it cannot overflow."""
+    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    return (
+        a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
+        | (a.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
+    )
+
+
+def ordered_late(ordered: Column, shipped: Column, due: Column) -> Column:
+    return (ordered > shipped) | (ordered > due)
+
+
 def key_counts(df: DataFrame, key: str, include_null: bool = True) -> DataFrame:
     """Keys that repeat, or are NULL, with their row counts (NULL keys form one group)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
@@ -49,7 +81,7 @@ def untrimmed_text(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     checked columns.
     """
     parts = [
-        long_values(df.select(*cols), name, cols).where(F.col("value") != F.trim("value"))
+        long_values(df.select(*cols), name, cols).where(untrimmed("value"))
         for name, (df, cols) in tables.items()
     ]
     found = reduce(DataFrame.unionByName, parts)
@@ -85,14 +117,14 @@ def domain_profile(columns: dict[str, DataFrame]) -> DataFrame:
 
 def negative_cost(products: DataFrame) -> DataFrame:
     """Raw product versions whose cost is negative or missing; zero passes."""
-    return products.where((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()).select(
+    return products.where(unusable_cost()).select(
         "prd_id", "prd_cost"
     )
 
 
 def product_date_order(products: DataFrame) -> DataFrame:
     """Raw product versions whose delivered end lies before their start."""
-    return products.where(F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return products.where(ends_before_start())
 
 
 SALES_DATE_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
@@ -104,10 +136,8 @@ def _int_dates(sales: DataFrame) -> DataFrame:
 
 def int_date_check(sales: DataFrame, lo: int = 19000101, hi: int = 20500101) -> DataFrame:
     """Integer dates that cannot be in-range ``yyyyMMdd`` values, with counts; 0 shows as NULL."""
-    v = F.col("value")
-    bad = (v <= 0) | (F.length(v.cast("string")) != 8) | (v < lo) | (v > hi)
-    found = _int_dates(sales).where(v.isNotNull() & bad)
-    return found.groupBy("column_name", F.nullif(v, F.lit(0)).alias("value")).agg(
+    found = _int_dates(sales).where(unusable_int_date("value", lo, hi))
+    return found.groupBy("column_name", F.nullif(F.col("value"), F.lit(0)).alias("value")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
 
@@ -120,13 +150,8 @@ def impossible_dates(sales: DataFrame) -> DataFrame:
 
 def measure_check(sales: DataFrame) -> DataFrame:
     """Distinct raw (amount, quantity, price) that break amount = quantity x price or hold
-    a missing, zero or negative value. The product is widened so it cannot overflow."""
-    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (
-        a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
-        | (a.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
-    )
-    return sales.where(bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
+    a missing, zero or negative value."""
+    return sales.where(inconsistent_measures()).select("sls_sales", "sls_quantity", "sls_price").distinct()
 
 
 def repair_preview(sales: DataFrame) -> DataFrame:
@@ -141,8 +166,7 @@ def repair_preview(sales: DataFrame) -> DataFrame:
 
 def date_order(sales: DataFrame) -> DataFrame:
     """Cleansed sales ordered after they were shipped or due."""
-    o = F.col("sls_order_dt")
-    return sales.where((o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt"))).select(
+    return sales.where(ordered_late(*map(F.col, SALES_DATE_COLUMNS))).select(
         "sls_ord_num", "sls_prd_key", *SALES_DATE_COLUMNS
     )
 
@@ -175,11 +199,9 @@ def category_fanout(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def star_orphans(fact: DataFrame) -> DataFrame:
-    """Fact rows with no product or no customer dimension row, one row per missing key."""
-    cols = ["order_number", "product_number", "customer_id"]
-    prod = fact.where(F.col("product_key").isNull()).select(F.lit("product").alias("dimension"), *cols)
-    cust = fact.where(F.col("customer_key").isNull()).select(F.lit("customer").alias("dimension"), *cols)
-    return prod.unionByName(cust)
+    """Fact rows with no product or no customer dimension row, one row per missing key, in one pass over the fact."""
+    missing = F.array_compact(F.array(*(F.when(F.col(f"{d}_key").isNull(), d) for d in ("product", "customer"))))
+    return fact.select(F.explode(missing).alias("dimension"), "order_number", "product_number", "customer_id")
 
 
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each table is one projection over its bronze input (products add one window), so the
 cleansing runs as a single narrow stage per table with no Python in the data path. Every
-silver row carries the load time of its run in ``dwh_create_date``.
+silver row carries the load time of its run in ``dwh_create_date``. ``keep`` names extra input
+columns carried along after a table's own.
 """
 
 from __future__ import annotations
@@ -40,10 +41,7 @@ def latest_customer_versions(customers: DataFrame) -> DataFrame:
 
 
 def silver_customers(customers: DataFrame, as_of: str = AS_OF_DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Trims names and decodes marital status and gender; keeps every input row.
-
-    ``keep`` names extra input columns carried along after the table's columns.
-    """
+    """Trims names and decodes marital status and gender; keeps every input row."""
     return customers.select(
         "cst_id",
         "cst_key",
@@ -83,7 +81,7 @@ def silver_products(products: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFram
     )
 
 
-def silver_sales(sales: DataFrame, as_of: str = AS_OF_DEFAULT, strict: bool = False) -> DataFrame:
+def silver_sales(sales: DataFrame, as_of: str = AS_OF_DEFAULT, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decodes the three integer dates and repairs amount and price from the raw values.
 
     Both repairs are evaluated in one projection, so each reads the raw inputs. With
@@ -101,32 +99,35 @@ def silver_sales(sales: DataFrame, as_of: str = AS_OF_DEFAULT, strict: bool = Fa
         "sls_quantity",
         C.repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
         C.load_timestamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
-def silver_demographics(demographics: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def silver_demographics(demographics: DataFrame, as_of: str = AS_OF_DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conforms the id to the CRM key, drops future birth dates, standardizes gender."""
     return demographics.select(
         C.strip_prefix("cid", "NAS").alias("cid"),
         C.null_after("bdate", _as_of_date(as_of)).alias("bdate"),
         C.decode_codes("gen", ERP_GENDER).alias("gen"),
         C.load_timestamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
-def silver_locations(locations: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def silver_locations(locations: DataFrame, as_of: str = AS_OF_DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Removes hyphens from the id and standardizes country names."""
     return locations.select(
         C.remove_separator("cid", "-").alias("cid"),
         C.standardize_values("cntry", COUNTRY_ALIASES).alias("cntry"),
         C.load_timestamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
-def silver_categories(categories: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def silver_categories(categories: DataFrame, as_of: str = AS_OF_DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Copies the category list unchanged, adding the load time."""
     return categories.select(
-        "id", "cat", "subcat", "maintenance", C.load_timestamp(as_of).alias("dwh_create_date")
+        "id", "cat", "subcat", "maintenance", C.load_timestamp(as_of).alias("dwh_create_date"), *keep
     )
 
 

@@ -2,7 +2,7 @@
 
 ``configure`` turns on adaptive execution with skew-join splitting and runtime broadcast
 conversion, pins the session time zone, and keeps ANSI arithmetic (overflow is an error).
-``materialize`` cuts lineage with a reliable checkpoint in the folder the cluster names in
+``materialize_table`` cuts lineage with a table in the folder the cluster names in
 ``spark.checkpoint.dir``; it never uses executor-local storage, so a lost executor does not
 lose the materialized data.
 """
@@ -43,6 +43,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder of ``spark.sql.warehouse.dir``, which must be shared storage on a cluster.
+
+    Left at its default it is a folder of the machine that started Spark, which executors
+    elsewhere cannot write to.
+    """
+    named = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    default = "file:" + os.path.join(os.getcwd(), "spark-warehouse")
+    if named == default and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.sql.warehouse.dir to storage that all executors share")
+    return named
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
@@ -58,18 +71,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not named:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        named = warehouse.rstrip("/") + "/_checkpoints"
+        named = warehouse_dir(spark) + "/_checkpoints"
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly writes ``df`` to the reliable checkpoint folder and cuts its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize_table(df: DataFrame) -> DataFrame:
     """Writes ``df`` as a Parquet table in the checkpoint folder and reads it back.
 

@@ -69,10 +69,8 @@ def field_reason(raw: Column, dtype: T.DataType) -> Column:
 def line_reason(schema: T.StructType) -> Column:
     """Reject reason of a data line of a table with ``schema`` (NULL for a valid line):
     the field count first, else the leftmost failing field."""
-    out = F.when(F.size("_fields") != len(schema.fields), F.lit(FIELD_COUNT))
-    for i, f in enumerate(schema.fields):
-        out = out.when(field_reason(_field(i), f.dataType).isNotNull(), field_reason(_field(i), f.dataType))
-    return out
+    fields = [field_reason(_field(i), f.dataType) for i, f in enumerate(schema.fields)]
+    return F.when(F.size("_fields") != len(schema.fields), F.lit(FIELD_COUNT)).otherwise(F.coalesce(*fields))
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:

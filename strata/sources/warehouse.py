@@ -1,21 +1,25 @@
-"""Warehouse storage: layered tables in the session catalog, refreshed by safe swaps.
-
-Each layer (``bronze``, ``silver``, ``gold``, plus ``audit`` and ``quarantine``) is a
-catalog database. A table's data lives in versioned Parquet folders under the warehouse
-root (``<root>/<layer>/<table>/v=<version>``). A refresh writes a new version completely
-and only then points the catalog table at it, so a failed refresh leaves the previous
-version in place and readable. Writing a version that already committed (same version id)
-is skipped, which makes a rerun of the same run resume where it stopped instead of
-writing rows twice.
-
-The root defaults to a folder under ``spark.sql.warehouse.dir``, which on a cluster is
-shared storage. Nothing is ever deleted: superseded versions stay until an operator's
-retention job removes them.
+"""Warehouse storage: layered tables in the session catalog, replaced in one step.
+
+Each layer (``bronze``, ``silver``, ``gold``, ``report``, plus ``audit`` and ``quarantine``) is
+a catalog database. Rows live in Parquet folders under the warehouse root and every table is a
+view over its current folder, so a single ``CREATE OR REPLACE VIEW`` moves it, whatever its
+columns. There are three ways to write:
+
+- ``replace`` writes a new version of one table completely before its view moves to it. A
+  version that is already complete is not written again, so a rerun resumes where it stopped.
+- ``append`` adds a batch to the current version. A batch becomes visible in one rename and is
+  added once, however often it is retried.
+- ``write_build`` and ``publish`` replace several tables together. Their views read the build
+  that one further view, ``current_build``, names; replacing that view switches them all at once.
+
+The root is a folder under ``spark.sql.warehouse.dir``, which on a cluster is shared storage.
+Superseded versions stay until an operator's retention job removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -23,9 +27,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.schemas import BRONZE, SILVER
+from strata.session import warehouse_dir
 
-LAYERS = ("bronze", "silver", "gold", "audit", "quarantine")
+LAYERS = ("bronze", "silver", "gold", "report", "audit", "quarantine")
+FIRST_BATCH = "0"
+PATH = "strata.path"  # view property that names the folder of a replaced table
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -59,11 +65,16 @@ class TableVersion:
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
-        base = root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/strata"
-        self.root = base
+        self.root = root or warehouse_dir(spark) + "/strata"
         self.prefix = prefix
         self._ready: set[str] = set()
 
+    @staticmethod
+    def of_folder(spark: SparkSession, source_dir: str) -> Warehouse:
+        """A warehouse of its own for one source folder, for jobs that add to what is already stored."""
+        tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+        return Warehouse(spark, f"{warehouse_dir(spark)}/strata-{tag}", f"from_{tag}_")
+
     # Catalog names
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -72,7 +83,7 @@ class Warehouse:
         return f"`{self.database(layer)}`.`{name}`"
 
     def create_layers(self, reset: bool = False) -> None:
-        """Creates the layer databases; with ``reset`` drops them (and their tables) first."""
+        """Creates the layer databases; with ``reset`` drops them (and their views) first."""
         for layer in LAYERS:
             if reset:
                 self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database(layer)}` CASCADE")
@@ -84,74 +95,131 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
             self._ready.add(layer)
 
-    # Data folders
+    # Files
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def version_path(self, layer: str, name: str, version: str) -> str:
-        return f"{self.table_dir(layer, name)}/v={version}"
-
-    def _committed(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
-    def _point(self, layer: str, name: str, path: str, schema: T.StructType | None = None) -> None:
+    def _fs(self, path: str):
+        """The file system and path object of ``path``."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def is_complete(self, path: str) -> bool:
+        """Whether Spark finished writing the folder."""
+        fs, p = self._fs(path + "/_SUCCESS")
+        return bool(fs.exists(p))
+
+    def _write(self, df: DataFrame, path: str) -> int | None:
+        """Writes ``df`` and returns its row count; None if the folder is already complete."""
+        if self.is_complete(path):
+            return None
+        # Count the rows as they are written, without a second pass.
+        observation = Observation(f"rows_{uuid.uuid4().hex}")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return int(observation.get["rows"])
+
+    def _view(self, layer: str, name: str, select: str, path: str = "") -> None:
         self._ensure(layer)
-        qualified = self.qualified(layer, name)
-        if schema is not None and self.exists(layer, name):
-            now = self.spark.table(qualified)
-            same = [(f.name, f.dataType) for f in now.schema] == [(f.name, f.dataType) for f in schema]
-            partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(qualified))
-            if same and not partitioned:
-                # One statement moves the table, so readers always find it.
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-                self.spark.catalog.refreshTable(qualified)
-                return
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        if schema is not None:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{path}'")
-        else:
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-
-    def define_table(self, layer: str, name: str, schema: T.StructType) -> None:
-        """Replaces ``layer.name`` with an empty table of exactly ``schema``."""
-        path = self.version_path(layer, name, new_version())
-        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        self._point(layer, name, path, schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} TBLPROPERTIES ('{PATH}' = '{path}') AS {select}")
 
+    def _property(self, layer: str, name: str) -> str:
+        """Folder of the current version of a table, or "" without one."""
+        if not self.exists(layer, name):
+            return ""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").where(F.col("key") == PATH).first()
+        return found["value"] if found else ""
+
+    # One table
     def replace(self, df: DataFrame, layer: str, name: str, version: str | None = None) -> TableVersion:
-        """Writes ``df`` as a new version of ``layer.name`` and swaps the table to it.
+        """Writes ``df`` as a new version of ``layer.name`` and moves the table to it.
 
-        With a ``version`` that already committed, nothing is written and the table is
-        pointed at that version (resume after a stop).
+        With a ``version`` that is already complete, nothing is written and the table moves to
+        that version (resume after a stop).
         """
         version = version or new_version()
-        path = self.version_path(layer, name, version)
-        rows = None
-        if not self._committed(path):
-            # Count the rows as they are written, without a second pass.
-            observation = Observation(f"rows_{uuid.uuid4().hex}")
-            df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-            rows = int(observation.get["rows"])
-        self._point(layer, name, path, df.schema)
+        folder = f"{self.table_dir(layer, name)}/v={version}"
+        path = f"{folder}/batch={FIRST_BATCH}"
+        rows = self._write(df, path)
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        self._view(layer, name, f"SELECT {columns} FROM parquet.`{folder}`", folder)
         return TableVersion(layer, name, version, path, rows)
 
     def append(self, df: DataFrame, layer: str, name: str, batch: str) -> TableVersion:
-        """Adds ``df`` as batch ``batch`` of ``layer.name``; writing the same batch again
-        replaces it, so a retried batch never adds rows twice."""
-        path = f"{self.table_dir(layer, name)}/batch={batch}"
-        df.write.mode("overwrite").parquet(path)
-        qualified = self.qualified(layer, name)
+        """Adds ``df`` as ``batch`` to the current version of ``layer.name``, or starts the table with it.
+
+        A batch that is already there is left as it is. Readers see all of a batch or nothing.
+        """
+        if not self.exists(layer, name):
+            self.replace(df.limit(0), layer, name)
+        folder = self._property(layer, name)
+        path = f"{folder}/batch={batch}"
+        fs, target = self._fs(path)
+        rows = None
+        if not fs.exists(target):
+            hidden = f"{folder}/.{uuid.uuid4().hex}"
+            rows = self._write(df, hidden)
+            fs.rename(self._fs(hidden)[1], target)
+        return TableVersion(layer, name, batch, path, rows)
+
+    def append_new(self, df: DataFrame, layer: str, name: str, keys: tuple[str, ...], batch: str) -> TableVersion | None:
+        """Adds the rows of ``df`` whose ``keys`` the table does not hold yet; None if there are none."""
         if self.exists(layer, name):
-            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (batch='{batch}') LOCATION '{path}'")
-        else:
-            self._ensure(layer)
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.table_dir(layer, name)}'")
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-        return TableVersion(layer, name, batch, path)
+            df = df.join(self.table(layer, name).select(*keys), list(keys), "left_anti").select(*df.columns)
+            if df.isEmpty():
+                return None
+        return self.append(df, layer, name, batch)
+
+    def current_version(self, layer: str, name: str) -> str:
+        """Id of the current version of a replaced table, or "" without one."""
+        return self._property(layer, name).rpartition("/v=")[2]
+
+    def batches(self, layer: str, name: str) -> dict[str, str]:
+        """Folders of the batches in the current version of a table, by id; the first is ``FIRST_BATCH``."""
+        folder = self._property(layer, name)
+        if not folder:
+            return {}
+        fs, p = self._fs(folder)
+        found = sorted(s.getPath().getName() for s in fs.listStatus(p))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in found if name.startswith("batch=")}
+
+    # Several tables together
+    def write_build(self, df: DataFrame, layer: str, name: str, build: str) -> TableVersion:
+        """Writes ``df`` as part of a build; readers see it once ``publish`` switches to the build."""
+        # Builds with the same columns share a folder, so that one view can read any of them.
+        layout = hashlib.sha1(repr([(f.name, f.dataType.simpleString()) for f in df.schema]).encode()).hexdigest()[:8]
+        path = f"{self.table_dir(layer, name)}/layout-{layout}/build=b{build}"
+        return TableVersion(layer, name, build, path, self._write(df, path))
+
+    def read_build(self, version: TableVersion) -> DataFrame:
+        return self.spark.read.parquet(version.path)
+
+    def publish(self, layer: str, versions: list[TableVersion]) -> None:
+        """Switches the tables of one build to it, all in one statement.
+
+        A table that is new, or whose columns changed, first gets a view that reads the published
+        build as before and the new one after the switch; columns that the old build lacks are NULL.
+        """
+        pointer = self.qualified(layer, "current_build")
+        if not self.exists(layer, "current_build"):
+            self._view(layer, "current_build", "SELECT '' AS build")
+        for v in versions:
+            folder = v.path.rpartition("/")[0]
+            before = self._property(layer, v.name)
+            if before == folder:
+                continue
+            columns = self.spark.read.parquet(v.path).schema
+            select = f"SELECT {', '.join(f'`{f.name}`' for f in columns)} FROM parquet.`{folder}` WHERE build = (SELECT build FROM {pointer})"
+            if before:
+                old = set(self.spark.read.parquet(before).columns)
+                same = ", ".join(f"CAST({f'`{f.name}`' if f.name in old else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
+                select += f" UNION ALL SELECT {same} FROM parquet.`{before}` WHERE build = (SELECT build FROM {pointer})"
+            self._view(layer, v.name, select, folder)
+        self._view(layer, "current_build", f"SELECT 'b{versions[0].version}' AS build")
+
+    def published(self, layer: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+        """Several tables as the build that is published now holds them, whatever is published later."""
+        build = self.table(layer, "current_build").first()["build"]
+        return {name: self.spark.read.parquet(f"{self._property(layer, name)}/build={build}") for name in names}
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
@@ -176,6 +244,3 @@ class Warehouse:
     def audit(self, run_id: str | None = None) -> DataFrame:
         df = self.table("audit", "load_audit")
         return df if run_id is None else df.where(df.run_id == run_id)
-
-
-LAYER_SCHEMAS = {"bronze": BRONZE, "silver": SILVER}

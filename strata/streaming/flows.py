@@ -7,6 +7,8 @@ files it has not processed, and its sink never holds a batch twice.
 
 - ``stream_silver_sales``: stateless cleansing appended to a file sink (exactly once via
   the sink's commit log).
+- ``stream_landed_sales``: the same for sales files that may land again, whole or cut short. A
+  small table of the files loaded so far tells which of them have to be compared line by line.
 - ``stream_daily_sales``: running totals per order date. The state holds one row per
   calendar day, so it grows with the calendar, not with the data; there is no watermark,
   because lines may arrive hundreds of days late and must still count. Each micro-batch
@@ -26,9 +28,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata.operators.dedupe import latest_per_key
+from strata.operators.ordering import asc
 from strata.plans import silver
-from strata.schemas import AS_OF_DEFAULT, BRONZE
+from strata.schemas import AS_OF_DEFAULT, BRONZE, SILVER
 from strata.sources import extracts as X
 from strata.sources.warehouse import Warehouse
 
@@ -85,6 +90,47 @@ def stream_silver_sales(spark: SparkSession, source_dir: str, warehouse: Warehou
     return spark.read.parquet(f"{base}/sink")
 
 
+LANDED_SALES_SCHEMA = T.StructType(
+    [T.StructField("landing_no", T.LongType()), T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+     *BRONZE["crm_sales_details"].fields]
+)
+
+
+def stream_landed_sales(spark: SparkSession, landing_dir: str, warehouse: Warehouse, run: int = 1,
+                        as_of: str = AS_OF_DEFAULT, max_files: int | None = None) -> DataFrame:
+    """Cleanses the sales lines that landed since the last run and adds each line once to ``silver.landed_sales``.
+
+    A line is known by its file_name and line_no. Of a line that landed several times the row with
+    the smallest landing_no counts; landings arrive in the order of their numbers. ``run`` marks the
+    rows that this run adds. Progress is kept in the warehouse, so a stopped run is simply run again.
+    """
+    wh, table, files = warehouse, "landed_sales", "landed_sales_files"
+    reader = spark.readStream.schema(LANDED_SALES_SCHEMA).option("maxFileAge", "36500d").option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        batch = f"{batch_id:09d}"
+        first = latest_per_key(rows, ["file_name", "line_no"], [asc("landing_no")])
+        if wh.exists("silver", files):
+            # Only files that landed before are compared, and only with the batches that hold them.
+            loaded = wh.table("silver", files).where(F.col("batch_id") < batch_id)
+            again = loaded.join(rows.select("file_name").distinct(), "file_name", "left_semi")
+            stored = wh.batches("silver", table)
+            paths = [stored[f"{r.batch_id:09d}"] for r in again.select("batch_id").distinct().collect()]
+            if paths:
+                known = wh.spark.read.parquet(*paths).select("file_name", "line_no")
+                first = first.join(known, ["file_name", "line_no"], "left_anti")
+        cleansed = silver.silver_sales(first, as_of, keep=("file_name", "line_no", "landing_no"))
+        columns = ["file_name", "line_no", "landing_no", "run", *SILVER["crm_sales_details"].fieldNames()]
+        added = wh.append(cleansed.withColumn("run", F.lit(run)).select(*columns), "silver", table, batch)
+        names = wh.spark.read.parquet(added.path).select("file_name").distinct()
+        wh.append(names.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "silver", files, batch)
+
+    _run(reader.parquet(landing_dir).writeStream.foreachBatch(add), f"{flow_dir(wh, table, landing_dir)}/checkpoint")
+    return wh.table("silver", table)
+
+
 def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(

@@ -2,16 +2,18 @@
 
 from strata.jobs import extracts, layers, merges, pipelines, quality, reports, streams
 from strata.plans import gold as G
+from strata.plans import deliveries as D
 from strata.plans import merges as M
 from strata.plans import pipelines as P
 from strata.plans import quality as Q
 from strata.plans import reports as R
 from strata.plans import silver as S
+from strata.plans import suite
 from strata.sources import extracts as X
 from strata.streaming import flows as W
 
-_MODULES = [(layers, (S, G)), (quality, (Q,)), (reports, (R,)), (extracts, (X,)),
-            (pipelines, (P,)), (merges, (M,)), (streams, (W,))]
+_MODULES = [(layers, (S, G)), (quality, (Q, suite)), (reports, (R,)), (extracts, (X,)),
+            (pipelines, (P, D)), (merges, (M,)), (streams, (W,))]
 
 
 def with_sql():

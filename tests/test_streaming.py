@@ -67,3 +67,25 @@ def test_stream_reads_old_files_and_folder_tables_only_of_its_own_table(spark, s
     os.mkdir(os.path.join(folder, "crm_sales_details.parquet"))
     land(os.path.join(folder, "crm_sales_details.parquet"), "part", sales, 0)
     assert flows.stream_silver_sales(spark, folder, warehouse=wh).count() == 300
+
+
+def test_lines_that_land_again_are_added_once(spark, scratch):
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    wh = Warehouse(spark, root=f"{scratch}/wh_landed", prefix="landed_")
+
+    def lands(number, name, count):
+        # Made-up sales lines; the amount tells by which landing a line came.
+        rows = [(number, name, i, f"SO{i}", "P1", 1, 20230101, 20230102, 20230103, number, 1, number) for i in range(1, count + 1)]
+        spark.createDataFrame(rows, flows.LANDED_SALES_SCHEMA).coalesce(1).write.parquet(f"{landing}/{number}")
+
+    lands(1, "a.csv", 2)  # cut short
+    lands(2, "b.csv", 3)
+    assert flows.stream_landed_sales(spark, landing, wh, 1, max_files=1).count() == 5
+    lands(3, "a.csv", 4)  # whole
+    lands(4, "b.csv", 3)  # again
+    lands(5, "c.csv", 1)
+    flows.stream_landed_sales(spark, landing, wh, 2, max_files=2)
+    rows = flows.stream_landed_sales(spark, landing, wh, 3).collect()
+    got = sorted((r.file_name, r.line_no, r.landing_no, r.run, r.sls_sales) for r in rows)
+    assert got == [("a.csv", 1, 1, 1, 1), ("a.csv", 2, 1, 1, 1), ("a.csv", 3, 3, 2, 3), ("a.csv", 4, 3, 2, 3),
+                   ("b.csv", 1, 2, 1, 2), ("b.csv", 2, 2, 1, 2), ("b.csv", 3, 2, 1, 2), ("c.csv", 1, 5, 2, 5)]

@@ -1,4 +1,4 @@
-"""Storage: safe swaps, resume without duplicates, audit on failure, table definitions."""
+"""Storage: safe swaps, builds published together, deliveries applied once, audit on failure."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +80,108 @@ def test_failed_staging_is_recorded(spark, scratch):
     with pytest.raises(P.LoadFailed):
         P.load_bronze(wh, bad, "r")
     assert [a.status for a in wh.audit("r").collect()] == ["failed"]
+
+
+def test_replaced_tables_can_change_columns_and_take_batches(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, root=f"{scratch}/wh_columns", prefix="columns_")
+    wh.replace(spark.range(5), "silver", "t")
+    changed = spark.range(3).select(F.col("id").cast("string").alias("name"))
+    with monkeypatch.context() as m:
+        m.setattr(wh, "_view", lambda *a: 1 / 0)  # a stop between writing and moving the table
+        with pytest.raises(ZeroDivisionError):
+            wh.replace(changed, "silver", "t")
+    assert wh.table("silver", "t").columns == ["id"] and wh.table("silver", "t").count() == 5
+    wh.replace(changed, "silver", "t")
+    for batch in ("b1", "b1", "b2"):
+        wh.append(changed, "silver", "t", batch)
+    assert wh.table("silver", "t").columns == ["name"] and wh.table("silver", "t").count() == 9
+    assert wh.append_new(changed, "silver", "t", ("name",), "b3") is None
+
+
+def test_a_build_is_seen_as_a_whole(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, root=f"{scratch}/wh_build", prefix="build_")
+
+    def write(build, **tables):
+        return [wh.write_build(df, "gold", name, build) for name, df in tables.items()]
+
+    wh.publish("gold", write("1", a=spark.range(1), b=spark.range(1)))
+    later = write("2", a=spark.range(2), b=spark.range(2))
+    held = wh.published("gold", ("a", "b"))
+    assert wh.table("gold", "a").count() == wh.table("gold", "b").count() == 1
+    wh.publish("gold", later)
+    assert wh.table("gold", "a").count() == wh.table("gold", "b").count() == 2
+    assert held["a"].count() == held["b"].count() == 1
+    # New columns: until the switch the old rows stay readable.
+    wider = write("3", a=spark.range(3).withColumn("more", F.lit("x")), b=spark.range(3))
+    view = wh._view
+    with monkeypatch.context() as m:
+        m.setattr(wh, "_view", lambda layer, name, *a: 1 / 0 if name == "current_build" else view(layer, name, *a))
+        with pytest.raises(ZeroDivisionError):
+            wh.publish("gold", wider)
+    assert {r.more for r in wh.table("gold", "a").collect()} == {None} and wh.table("gold", "a").count() == 2
+    wh.publish("gold", wider)
+    assert [(r.id, r.more) for r in wh.table("gold", "a").orderBy("id").collect()] == [(0, "x"), (1, "x"), (2, "x")]
+    assert wh.table("gold", "b").count() == 3
+
+
+def test_failed_gold_build_keeps_facts_joined_to_their_own_customers(spark, scratch, monkeypatch):
+    from strata.schemas import BRONZE
+
+    wh = Warehouse(spark, root=f"{scratch}/wh_gold", prefix="gold_")
+
+    def source(customers):
+        # Made-up rows: each order is of the customer with the same number.
+        rows = {
+            "crm_cust_info": [(i, f"CU{i}", f"N{i}", "X", "S", "F", None) for i in customers],
+            "crm_sales_details": [(f"SO{i}", "P1", i, 20230201, 20230202, 20230203, 10, 1, 10) for i in customers],
+        }
+        return lambda table: spark.createDataFrame(rows.get(table, []), BRONZE[table])
+
+    P.load_silver(wh, source([5, 6]), "one")
+    P.build_gold(wh, "one")
+    P.load_silver(wh, source([1, 5, 6]), "two")  # the new customer takes the first key
+    with monkeypatch.context() as m:
+        m.setattr(P.gold, "fact_sales", lambda *a: 1 / 0)
+        with pytest.raises(P.LoadFailed):
+            P.build_gold(wh, "two")
+
+    def named():
+        fact, customers = wh.table("gold", "fact_sales"), wh.table("gold", "dim_customers")
+        return {(r.order_number, r.customer_number) for r in fact.join(customers, "customer_key").collect()}
+
+    assert named() == {("SO5", "CU5"), ("SO6", "CU6")}
+    P.build_gold(wh, "two")
+    assert named() == {("SO1", "CU1"), ("SO5", "CU5"), ("SO6", "CU6")}
+
+
+def test_deliveries_are_applied_once_also_after_a_stop(spark, scratch, data_root, monkeypatch):
+    import os
+
+    import oracle
+    from strata.plans import deliveries as D
+    from strata.plans import gold as G
+    from strata.plans import silver as S
+    from strata.sources.tables import read_table
+
+    source = os.path.join(data_root, "sf0.001")
+    wh = Warehouse(spark, root=f"{scratch}/wh_deliveries", prefix="deliveries_")
+    bronze = lambda table: read_table(spark, source, table)
+    lines = bronze("extract_lines")
+    early = F.col("file_name").contains("batch_0000000")
+    P.load_silver(wh, bronze, "load")
+    P.build_gold(wh, "load")
+    D.apply_deliveries(wh, bronze, lines.where(early), "first")
+    with monkeypatch.context() as m:
+        m.setattr(D, "build_gold", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            D.apply_deliveries(wh, bronze, lines, "second")
+    for run in ("second", "third"):
+        D.apply_deliveries(wh, bronze, lines, run)
+        for table, sql in {
+            "silver.crm_cust_info": S.SILVER_CUSTOMERS_DEDUPED_SQL, "silver.crm_prod_info": S.SILVER_PRODUCTS_SQL,
+            "silver.crm_sales_details": S.SILVER_SALES_SQL, "silver.erp_loc_a101": S.SILVER_LOCATIONS_SQL,
+            "silver.erp_cust_az12": S.SILVER_DEMOGRAPHICS_SQL, "silver.erp_px_cat_g1v2": S.SILVER_CATEGORIES_SQL,
+            "gold.dim_customers": G.DIM_CUSTOMERS_SQL, "gold.dim_product": G.DIM_PRODUCT_SQL,
+        }.items():
+            problem = oracle.diff(wh.table(*table.split(".")), source, f"{D.MERGED_SOURCES} SELECT * FROM ({sql})")
+            assert problem is None, (run, table, problem)
