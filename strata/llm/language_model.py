@@ -10,8 +10,8 @@ least ``STEP`` tokens of context where the document has them. Windows are scored
 masked attention in numpy.
 
 Training runs on the executors: in each round every task fits the parameters to its own part of
-the training documents, and the results are averaged by the number of tokens behind them. Every
-training document is used in every round.
+the training documents, and the results are averaged by the number of tokens behind them. The
+windows of all training documents are dealt over the rounds, so every token is learnt from once.
 
 Every document also gets a baseline, the log-probability of its words under their corpus
 frequencies, which tells how much the model gains from subwords and order.
@@ -40,6 +40,7 @@ TOPICS, TOPIC_WORDS = 6, 64
 WORD_CLASSES, SUBWORD_CLASSES = (24, 6), (20, 8)
 START = CLASSES  # stands before the first token
 ROUNDS = 3
+LEAST_READ = 8  # a task reports an id's own embedding if it read the id so often in a round
 OWN_RATE = 5  # how much faster than the shared parameters an id's own embedding learns at first
 COMMON_WORDS = 1 << 20
 END = 0x7E57E2D0C5
@@ -51,6 +52,22 @@ NUMBERS = [f"x{i}" for i in range(WIDTH)]
 ENCODED = "id long, doc_id long, held_out boolean, n_tokens long, common_sum double, common_known long, rare binary, ids binary"
 
 
+def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exponentials over the last axis, their sums, and the exponents.
+
+    Exponents are shifted by their maximum only if the sums overflow or vanish otherwise.
+    """
+    for shifted in (False, True):
+        if shifted:
+            x = x - x.max(axis=-1, keepdims=True)
+        with np.errstate(over="ignore"):
+            e = np.exp(x)
+            total = e @ np.ones((x.shape[-1], 1), np.float32)
+        if np.isfinite(total).all() and (total > 0).all():
+            break
+    return e, total, x
+
+
 class AttentionModel:
     """One layer of single-head attention with a residual path, a bias by distance and a softmax over classes.
 
@@ -60,6 +77,17 @@ class AttentionModel:
     def __init__(self, parameters: dict[str, np.ndarray], classes: np.ndarray):
         self.p, self.classes = parameters, classes
 
+    def packed(self) -> tuple:
+        """The model without the ids' embeddings that are still zero, to be sent to tasks."""
+        at = np.flatnonzero(self.p["own"].any(axis=1))
+        return {k: self.p[k] for k in SHAPES}, at, self.p["own"][at], self.classes.astype(np.uint8)
+
+    @staticmethod
+    def unpacked(shared: dict, at: np.ndarray, own: np.ndarray, classes: np.ndarray) -> AttentionModel:
+        table = np.zeros((len(classes), WIDTH), np.float32)
+        table[at] = own
+        return AttentionModel({k: v.copy() for k, v in shared.items()} | {"own": table}, classes.astype(np.int64))
+
     @staticmethod
     def initial(class_counts: np.ndarray, classes: np.ndarray | None = None) -> AttentionModel:
         """An untrained model; without ``classes`` every class is one id."""
@@ -78,14 +106,14 @@ class AttentionModel:
         x = p["embed"][self.classes[windows[:, :-1]]] + p["own"][windows[:, :-1]]
         asked = x[:, STEP - 1 :]
         q, k, v = asked @ p["query"], x @ p["key"], x @ p["value"]
+        scale = np.float32(WIDTH**-0.5)
         distance = np.arange(STEP - 1, 2 * STEP - 1)[:, None] - np.arange(2 * STEP - 1)
-        weight = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + np.where(distance >= 0, p["near"][np.abs(distance)], np.float32(-1e9))
-        weight = np.exp(weight - weight.max(axis=2, keepdims=True))
-        weight /= weight.sum(axis=2, keepdims=True)
+        near = np.where(distance >= 0, p["near"][np.abs(distance)], np.float32(-1e9))
+        weight, total, _ = _exponentials((q * scale) @ k.transpose(0, 2, 1) + near)
+        weight /= total
         hidden = asked + weight @ v
-        logits = hidden.reshape(-1, WIDTH) @ p["out"] + p["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        _, total, logits = _exponentials(hidden.reshape(-1, WIDTH) @ p["out"] + p["bias"])
+        logits -= np.log(total)
         return logits, (x, asked, q, k, v, distance, weight, hidden)
 
     def gradients(self, windows: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
@@ -141,12 +169,16 @@ class AttentionModel:
         return seen, times
 
 
-def windows_of(ids: np.ndarray, rows: np.ndarray, start_mark: int, size: int = 1024):
-    """Yields (windows, index of the scored tokens, mask): every token is scored in one window."""
+def windows_of(ids: np.ndarray, rows: np.ndarray, start_mark: int, size: int = 256, part: int = 0, parts: int = 1):
+    """Yields (windows, index of the scored tokens, mask): every token is scored in one window.
+
+    With several ``parts``, the windows of one of them.
+    """
     counts = np.diff(rows)
     each = -(-counts // STEP)
     row = np.repeat(np.arange(len(counts)), each)
     start = rows[row] + STEP * (np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each))
+    row, start = row[part::parts], start[part::parts]
     for i in range(0, len(start), size):
         at = start[i : i + size, None] + np.arange(-STEP, STEP)
         lo, hi = rows[row[i : i + size], None], rows[row[i : i + size] + 1, None]
@@ -318,25 +350,24 @@ def _subword_counts(training: DataFrame, size: int, words: np.ndarray, topics: n
 def _train(training: DataFrame, classes: np.ndarray, class_counts: np.ndarray) -> AttentionModel:
     """Rounds of local training on every task's documents, averaged by tokens seen.
 
-    An id's own embedding is averaged over the tasks that read the id, by how often they did.
+    An id's own embedding is averaged over the tasks that read the id often enough, by how often they did.
     """
     model, size = AttentionModel.initial(class_counts, classes), len(classes)
     for turn in range(ROUNDS):
-        shared = training.sparkSession.sparkContext.broadcast((model.p, model.classes))
+        shared = training.sparkSession.sparkContext.broadcast(model.packed())
 
         def fit(batches):
-            p, classes = shared.value
-            own = AttentionModel({k: v.copy() for k, v in p.items()}, classes)
+            own = AttentionModel.unpacked(*shared.value)
 
             def parts():
                 for batch in _small(batches):
                     ids, rows = _ids(batch, 0, size - 1)
-                    for windows, _, scored in windows_of(ids, rows, size, 32):
+                    for windows, _, scored in windows_of(ids, rows, size, 128, turn, ROUNDS):
                         yield windows, scored.astype(np.float32)
 
             seen, times = own.fit(parts(), 0.01 / (1 + turn))
             if seen:
-                read = np.flatnonzero(times)
+                read = np.flatnonzero(times >= LEAST_READ)
                 flat = np.concatenate([own.p[k].ravel() for k in SHAPES]).reshape(-1, WIDTH)
                 yield _rows(np.arange(len(flat)), np.full(len(flat), seen), flat)
                 for i in range(0, len(read), 10_000):
@@ -400,18 +431,18 @@ def score(docs: DataFrame, encoder: Encoder) -> DataFrame:
     class_counts = np.bincount(classes, counts + 0.5, CLASSES)
     within = np.log((counts + 0.5) / class_counts[classes])
     model = _train(training, classes, class_counts)
-    shared = docs.sparkSession.sparkContext.broadcast((model.p, model.classes, within))
+    shared = docs.sparkSession.sparkContext.broadcast((model.packed(), within.astype(np.float32)))
 
     @F.arrow_udf("double")
     def log_probability(texts: pa.Array) -> pa.Array:
-        p, classes, within = shared.value
-        model, out = AttentionModel(p, classes), []
+        packed, within = shared.value
+        model, out = AttentionModel.unpacked(*packed), []
         for batch in _small([pa.RecordBatch.from_arrays([texts], ["ids"])], 200):
             ids, rows = _ids(batch, 0, size - 1)
-            total = within[ids]
+            total = within[ids].astype(np.float64)
             for windows, at, scored in windows_of(ids, rows, size):
                 logits = model.forward(windows)[0]
-                logits = logits[np.arange(len(logits)), np.minimum(classes[windows[:, STEP:]].ravel(), CLASSES - 1)]
+                logits = logits[np.arange(len(logits)), np.minimum(model.classes[windows[:, STEP:]].ravel(), CLASSES - 1)]
                 total[at[scored]] += logits[scored.ravel()]
             sums = np.append(0, np.cumsum(total))
             out.append((sums[rows[1:]] - sums[rows[:-1]]) / np.log(10))
