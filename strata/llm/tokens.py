@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialize_table
 from strata.sources.tables import read_table
 
 # How the rank files of byte-level vocabularies split text before merging.
@@ -134,4 +135,5 @@ def at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
 def document_token_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Effect of every context limit on the documents table."""
     docs = read_table(spark, source_dir, "documents")
-    return context_limits(length_histogram(token_lengths(docs, default_encoder())))
+    # Several sums read the histogram, so it is written and texts are encoded once.
+    return context_limits(materialize_table(length_histogram(token_lengths(docs, default_encoder()))))

@@ -134,8 +134,10 @@ def _scored(urls: DataFrame, ratios: DataFrame) -> DataFrame:
     columns = urls.columns
     # A number of its own tells apart rows that are otherwise equal.
     places = _characters(urls.withColumn("_row", F.monotonically_increasing_id()), [*columns, "_row"])
-    found = F.lit(None)
-    for n in range(ORDER + 1):
+    # Without a longer frequent context the characters' ratios on their own count.
+    alone = ratios.filter("context = ''").first()
+    found = F.array(*map(F.lit, alone.ratios))
+    for n in range(1, ORDER + 1):
         of_length = ratios.filter(F.length("context") == n).select(F.col("context").alias(f"_c{n}"), F.col("ratios").alias(f"_r{n}"))
         places = places.join(F.broadcast(of_length), F.right("_before", F.lit(n)) == F.col(f"_c{n}"), "left")
         found = F.coalesce(F.col(f"_r{n}"), found)
