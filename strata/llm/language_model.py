@@ -68,6 +68,11 @@ def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return e, total, x
 
 
+def _first_embeddings(ids: int) -> np.ndarray:
+    """What tells ids of one class apart before anything is learnt about them."""
+    return np.random.default_rng(6).standard_normal((ids, WIDTH), np.float32) * np.float32(0.02)
+
+
 class AttentionModel:
     """One layer of single-head attention with a residual path, a bias by distance and a softmax over classes.
 
@@ -78,13 +83,13 @@ class AttentionModel:
         self.p, self.classes = parameters, classes
 
     def packed(self) -> tuple:
-        """The model without the ids' embeddings that are still zero, to be sent to tasks."""
-        at = np.flatnonzero(self.p["own"].any(axis=1))
+        """The model without the ids' embeddings that are as they began, to be sent to tasks."""
+        at = np.flatnonzero((self.p["own"] != _first_embeddings(len(self.classes))).any(axis=1))
         return {k: self.p[k] for k in SHAPES}, at, self.p["own"][at], self.classes.astype(np.uint8)
 
     @staticmethod
     def unpacked(shared: dict, at: np.ndarray, own: np.ndarray, classes: np.ndarray) -> AttentionModel:
-        table = np.zeros((len(classes), WIDTH), np.float32)
+        table = _first_embeddings(len(classes))
         table[at] = own
         return AttentionModel({k: v.copy() for k, v in shared.items()} | {"own": table}, classes.astype(np.int64))
 
@@ -97,7 +102,7 @@ class AttentionModel:
         p["near"] = (-0.3 * np.arange(2 * STEP)).astype(np.float32)
         p["out"] *= 0.1
         p["bias"] = np.log((class_counts + 1) / (class_counts + 1).sum()).astype(np.float32)
-        p["own"] = np.zeros((len(classes), WIDTH), np.float32)
+        p["own"] = _first_embeddings(len(classes))
         return AttentionModel(p, classes)
 
     def forward(self, windows: np.ndarray):
