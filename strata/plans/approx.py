@@ -2,9 +2,8 @@
 
 Distinct counts use DataSketches HLL sketches (exact coupon lists for small groups, about
 0.4% standard error beyond) and quantiles use Greenwald-Khanna summaries, both built into
-Spark and merged partially per task. Heavy hitters use Misra-Gries
-summaries computed per partition on Arrow batches and merged by a grouped sum, so the
-shuffle carries at most ``counters`` rows per task whatever the skew.
+Spark and merged partially per task. The most frequent keys are counted exactly, combined per
+task before the shuffle.
 """
 
 from __future__ import annotations
