@@ -34,13 +34,17 @@ def customer_upsert_from_extracts(spark: SparkSession, source_dir: str, warehous
 
 
 def product_history_merge(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merges delivered product versions into the type-2 product history and publishes it."""
+    """Merges all product versions delivered so far into the type-2 product history and publishes it.
+
+    Delivered lines are stored in bronze once, so earlier deliveries stay in the history after
+    their files are gone.
+    """
     layers = Layers(spark, source_dir)
-    merged = M.merge_product_history(
-        layers.bronze("crm_prod_info"), _delivered(spark, source_dir, "crm_prod_info"), layers.as_of
-    )
-    wh = warehouse or Warehouse(spark)
-    version = wh.replace(merged, "silver", "product_history", version=new_version())
+    wh = warehouse or Warehouse.of_folder(spark, source_dir)
+    table, run = "crm_prod_info", new_version()
+    store_lines(wh, X.data_lines(read_table(spark, source_dir, "extract_lines")), table, run)
+    merged = M.merge_product_history(layers.bronze(table), wh.table("bronze", table), layers.as_of)
+    version = wh.replace(merged, "silver", "product_history", version=run)
     return spark.read.parquet(version.path)
 
 

@@ -102,14 +102,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return judged_lines(lines).where("is_data")
 
 
-def file_report(parsed: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
-    """One row per file of the judged lines: data lines, loaded and rejected rows, and status."""
-    per = parsed.groupBy("file_name", "table_name").agg(
+def file_counts(parsed: DataFrame) -> DataFrame:
+    """Data lines and rejected rows of each file among the judged lines."""
+    return parsed.groupBy("file_name", "table_name").agg(
         F.count_if("is_data").alias("data_lines"),
         F.count("reason").alias("rejected_rows"),
     )
+
+
+def file_status(counts: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """Adds loaded rows and status to the counts of each file; a failed file loads nothing."""
     failed = F.col("rejected_rows") > max_errors
-    return per.select(
+    return counts.select(
         "file_name", "table_name", "data_lines",
         F.when(failed, F.lit(0).cast("bigint")).otherwise(F.col("data_lines") - F.col("rejected_rows")).alias("loaded_rows"),
         "rejected_rows",
@@ -117,11 +121,25 @@ def file_report(parsed: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
     )
 
 
+def file_report(parsed: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """One row per file of the judged lines: data lines, loaded and rejected rows, and status."""
+    return file_status(file_counts(parsed), max_errors)
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """Every invalid data line with its reason, failed files included."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def typed_lines(parsed: DataFrame, table: str) -> DataFrame:
+    """Valid lines of ``table``'s files, failed ones included, typed by position, with their source line."""
+    good = parsed.where((F.col("table_name") == F.lit(table)) & F.col("is_data") & F.col("reason").isNull())
+    return good.select(
+        "file_name", "line_no",
+        *[typed_value(_field(i), f.dataType).alias(f.name) for i, f in enumerate(BRONZE[table].fields)],
+    )
+
+
 def typed_rows(parsed: DataFrame, table: str, max_errors: int = MAX_ERRORS) -> DataFrame:
     """Valid lines of ``table``'s files that loaded, typed by position, with their source line.
 
@@ -129,17 +147,9 @@ def typed_rows(parsed: DataFrame, table: str, max_errors: int = MAX_ERRORS) -> D
     found by a grouped count and removed with an anti join, so the typed rows never pass
     through one task per file.
     """
-    mine = parsed.where((F.col("table_name") == F.lit(table)) & F.col("is_data"))
-    failed = (
-        mine.groupBy("file_name").agg(F.count("reason").alias("_bad"))
-        .where(F.col("_bad") > max_errors).select("file_name")
-    )
-    good = mine.where(F.col("reason").isNull()).join(failed, "file_name", "left_anti")
-    schema = BRONZE[table]
-    return good.select(
-        "file_name", "line_no",
-        *[typed_value(_field(i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
-    )
+    counts = file_counts(parsed.where(F.col("table_name") == F.lit(table)))
+    failed = counts.where(F.col("rejected_rows") > max_errors).select("file_name")
+    return typed_lines(parsed, table).join(failed, "file_name", "left_anti")
 
 
 # Reference SQL (DuckDB dialect) for the parsing rules, generated from the bronze schemas;

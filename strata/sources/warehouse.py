@@ -144,6 +144,15 @@ class Warehouse:
         self._view(layer, name, f"SELECT {columns} FROM parquet.`{folder}`", folder)
         return TableVersion(layer, name, version, path, rows)
 
+    def open_table(self, schema: T.StructType | str, layer: str, name: str) -> None:
+        """Makes sure that there is a table to append to.
+
+        If the catalog has no such table, the one that an earlier session opened here is found
+        again with its rows; otherwise it starts empty.
+        """
+        if not self.exists(layer, name):
+            self.replace(self.spark.createDataFrame([], schema), layer, name, version="opened")
+
     def append(self, df: DataFrame, layer: str, name: str, batch: str) -> TableVersion:
         """Adds ``df`` as ``batch`` to the current version of ``layer.name``, or starts the table with it.
 

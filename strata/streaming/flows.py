@@ -5,8 +5,8 @@ the same flows run on a landing folder that keeps receiving files. Every flow ke
 progress in a checkpoint under the warehouse root: a restarted flow continues with the
 files it has not processed, and its sink never holds a batch twice.
 
-- ``stream_silver_sales``: stateless cleansing appended to a file sink (exactly once via
-  the sink's commit log).
+- ``stream_silver_sales``: stateless cleansing, each micro-batch added once to the silver table
+  ``streamed_sales``.
 - ``stream_landed_sales``: the same for sales files that may land again, whole or cut short. A
   small table of the files loaded so far tells which of them have to be compared line by line.
 - ``stream_daily_sales``: running totals per order date. The state holds one row per
@@ -14,11 +14,10 @@ files it has not processed, and its sink never holds a batch twice.
   because lines may arrive hundreds of days late and must still count. Each micro-batch
   writes the updated totals under its batch id (a replayed batch overwrites itself) and
   the current totals are the latest row per day.
-- ``stream_extract_ingest``: parses arriving extract lines, stages them per micro-batch,
-  and after each batch re-judges every file the batch touched from all of its staged lines,
-  replacing that file's bronze and quarantine rows and its report row. A file is judged
-  complete with the lines that have arrived; when more lines of it arrive later it is
-  judged again.
+- ``stream_extract_ingest``: parses arriving extract lines and adds them to bronze and
+  quarantine, with the counts of each file. A file's status follows from the counts of all
+  batches, and the bronze views leave out the rows of failed files, so a file may arrive in
+  parts and nothing stored is read again to judge it.
 """
 
 from __future__ import annotations
@@ -38,15 +37,7 @@ from strata.sources import extracts as X
 from strata.sources.warehouse import Warehouse
 
 EXTRACT_LINES_SCHEMA = "file_name string, line_no bigint, line string"
-
-# Staged extract lines are partitioned by a hash of their file name, so re-judging the
-# files of one micro-batch reads only their buckets.
-STAGE_BUCKETS = 64
-
-
-def file_bucket(c: str):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(STAGE_BUCKETS)).cast("int")
-
+JUDGED_SCHEMA = EXTRACT_LINES_SCHEMA + ", is_data boolean, _fields array<string>, reason string, table_name string"
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """Reads table ``name`` in ``source_dir`` as a stream, however old its files are.
@@ -66,10 +57,13 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, schema, max_fi
     return reader.parquet(source_dir)
 
 
+def source_tag(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+
+
 def flow_dir(wh: Warehouse, flow: str, source_dir: str) -> str:
-    """Folder of one flow over one source folder (its sink and checkpoint live there)."""
-    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-    return f"{wh.root}/streams/{flow}/{tag}"
+    """Folder of one flow over one source folder, with its checkpoint."""
+    return f"{wh.root}/streams/{flow}/{source_tag(source_dir)}"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -81,13 +75,20 @@ def _run(writer, checkpoint: str) -> None:
 
 def stream_silver_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                         as_of: str = AS_OF_DEFAULT, max_files: int | None = None) -> DataFrame:
-    """Cleanses arriving sales lines into the streamed silver sales table and returns it."""
-    wh = warehouse or Warehouse(spark)
-    base = flow_dir(wh, "silver_sales", source_dir)
+    """Cleanses arriving sales lines, adds them to ``silver.streamed_sales`` and returns that table.
+
+    Several source folders may feed the table of one warehouse; without a warehouse, every
+    source folder has its own.
+    """
+    wh, table = warehouse or Warehouse.of_folder(spark, source_dir), "streamed_sales"
+    wh.open_table(SILVER["crm_sales_details"], "silver", table)
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        wh.append(silver.silver_sales(lines, as_of), "silver", table, f"{source_tag(source_dir)}-{batch_id:09d}")
+
     lines = stream_table(spark, source_dir, "crm_sales_details", BRONZE["crm_sales_details"], max_files)
-    cleansed = silver.silver_sales(lines, as_of)
-    _run(cleansed.writeStream.format("parquet").option("path", f"{base}/sink").outputMode("append"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sink")
+    _run(lines.writeStream.foreachBatch(add), f"{flow_dir(wh, table, source_dir)}/checkpoint")
+    return wh.table("silver", table)
 
 
 LANDED_SALES_SCHEMA = T.StructType(
@@ -166,49 +167,48 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, warehouse: Warehous
     )
 
 
+def _open_ingest(wh: Warehouse) -> None:
+    """Makes sure that the tables of the extract ingest exist, and the views on their loaded files."""
+    counts = "file_name string, table_name string, data_lines bigint, rejected_rows bigint"
+    wh.open_table(counts, "audit", "streamed_files")
+    wh.open_table(EXTRACT_LINES_SCHEMA + ", reason string", "quarantine", "streamed_rejects")
+    for table, schema in BRONZE.items():
+        source = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *schema.fields])
+        wh.open_table(source, "bronze", f"streamed_lines_{table}")
+        failed = f"SELECT file_name FROM {wh.qualified('audit', 'streamed_files')} GROUP BY file_name HAVING sum(rejected_rows) > {X.MAX_ERRORS}"
+        wh.spark.sql(
+            f"CREATE OR REPLACE VIEW {wh.qualified('bronze', f'streamed_{table}')} AS "
+            f"SELECT * FROM {wh.qualified('bronze', f'streamed_lines_{table}')} LEFT ANTI JOIN ({failed}) USING (file_name)"
+        )
+
+
 def stream_extract_ingest(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                           max_files: int | None = None) -> DataFrame:
-    """Ingests arriving extract lines: stages them, judges each touched file, routes its rows
-    to bronze or quarantine, and returns the per-file report."""
-    wh = warehouse or Warehouse(spark)
+    """Adds arriving extract lines to bronze or quarantine and returns the report of all files.
+
+    The valid rows of loaded files are in ``bronze.streamed_<table>``, rejected lines in
+    ``quarantine.streamed_rejects``.
+    """
+    wh = warehouse or Warehouse.of_folder(spark, source_dir)
+    _open_ingest(wh)
     base = flow_dir(wh, "extract_ingest", source_dir)
-    lines = stream_table(spark, source_dir, "extract_lines", EXTRACT_LINES_SCHEMA, max_files)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        parsed = X.judged_lines(batch).withColumn("file_bucket", file_bucket("file_name"))
-        parsed.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{base}/staged/batch={batch_id}")
-        touched = parsed.select("file_name", "file_bucket").distinct()
-        # At most STAGE_BUCKETS values: the staged partitions this batch can affect.
-        buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
-        staged = session.read.parquet(f"{base}/staged").where(F.col("file_bucket").isin(buckets))
-        # Every staged line of the files this batch touched.
-        files = staged.join(touched.select("file_name"), "file_name", "left_semi").drop("batch", "file_bucket")
-        report = X.file_report(files).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        report.write.mode("overwrite").parquet(f"{base}/report/batch={batch_id}")
-        X.rejects(files).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{base}/quarantine/batch={batch_id}"
-        )
+    def ingest(lines: DataFrame, batch_id: int) -> None:
+        # Judged once, then read for every table. A repeated batch writes the same folder again.
+        staged = f"{base}/staged/{batch_id:09d}"
+        X.judged_lines(lines).write.mode("overwrite").partitionBy("table_name").parquet(staged)
+        judged = wh.spark.read.schema(JUDGED_SCHEMA).parquet(staged)
+        batch = f"{source_tag(source_dir)}-{batch_id:09d}"
         for table in BRONZE:
-            X.typed_rows(files, table).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-                "overwrite"
-            ).parquet(f"{base}/bronze/{table}/batch={batch_id}")
+            wh.append(X.typed_lines(judged, table), "bronze", f"streamed_lines_{table}", batch)
+        wh.append(X.rejects(judged), "quarantine", "streamed_rejects", batch)
+        # The counts come last: they make the files of the batch known.
+        wh.append(X.file_counts(judged), "audit", "streamed_files", batch)
 
+    lines = stream_table(spark, source_dir, "extract_lines", EXTRACT_LINES_SCHEMA, max_files)
     _run(lines.writeStream.foreachBatch(ingest), f"{base}/checkpoint")
-    report = spark.read.parquet(f"{base}/report")
-    return latest_rows(report, "file_name").select(
-        "file_name", "table_name", "data_lines", "loaded_rows", "rejected_rows", "status"
-    )
-
-
-def ingested_rows(spark: SparkSession, source_dir: str, table: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Current bronze rows of ``table`` written by the extract ingest flow: for each file, the
-    rows of the latest batch that judged it."""
-    wh = warehouse or Warehouse(spark)
-    base = flow_dir(wh, "extract_ingest", source_dir)
-    rows = spark.read.parquet(f"{base}/bronze/{table}").drop("batch")
-    judged = spark.read.parquet(f"{base}/report").groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(judged, ["file_name", "batch_id"], "left_semi").drop("batch_id")
+    totals = [F.sum(c).alias(c) for c in ("data_lines", "rejected_rows")]
+    return X.file_status(wh.table("audit", "streamed_files").groupBy("file_name", "table_name").agg(*totals))
 
 
 # Reference SQL (DuckDB dialect): the final state of each flow equals a batch query.

@@ -35,6 +35,10 @@ def test_sales_flows_resume_and_count_late_lines(spark, scratch, data_root):
     assert oracle.diff(daily, source, flows.STREAMING_DAILY_SALES_SQL) is None
     # A rerun with nothing new changes nothing.
     assert flows.stream_silver_sales(spark, landing, warehouse=wh).count() == sales.num_rows
+    # Nor does a new session whose catalog does not know the table.
+    spark.sql("DROP DATABASE stream_silver CASCADE")
+    again = Warehouse(spark, root=f"{scratch}/wh_stream", prefix="stream_")
+    assert flows.stream_silver_sales(spark, landing, warehouse=again).count() == sales.num_rows
 
 
 def test_extract_ingest_rejudges_files_split_across_batches(spark, scratch, data_root):
@@ -48,8 +52,8 @@ def test_extract_ingest_rejudges_files_split_across_batches(spark, scratch, data
     land(landing, "extract_lines", lines.slice(half), 1)
     report = flows.stream_extract_ingest(spark, landing, warehouse=wh)
     assert oracle.diff(report, source, X.EXTRACT_FILE_REPORT_SQL) is None
-    rows = flows.ingested_rows(spark, landing, "crm_sales_details", warehouse=wh)
-    assert oracle.diff(rows, source, X.BRONZE_SALES_FROM_EXTRACTS_SQL) is None
+    assert oracle.diff(wh.table("bronze", "streamed_crm_sales_details"), source, X.BRONZE_SALES_FROM_EXTRACTS_SQL) is None
+    assert oracle.diff(wh.table("quarantine", "streamed_rejects"), source, X.EXTRACT_REJECTS_SQL) is None
 
 
 def test_stream_reads_old_files_and_folder_tables_only_of_its_own_table(spark, scratch, data_root):
@@ -66,7 +70,10 @@ def test_stream_reads_old_files_and_folder_tables_only_of_its_own_table(spark, s
     folder = tempfile.mkdtemp(prefix="landing-", dir=scratch)
     os.mkdir(os.path.join(folder, "crm_sales_details.parquet"))
     land(os.path.join(folder, "crm_sales_details.parquet"), "part", sales, 0)
-    assert flows.stream_silver_sales(spark, folder, warehouse=wh).count() == 300
+    own = Warehouse(spark, root=f"{scratch}/wh_folder", prefix="folder_")
+    assert flows.stream_silver_sales(spark, folder, warehouse=own).count() == 300
+    # Both sources may feed the table of one warehouse.
+    assert flows.stream_silver_sales(spark, folder, warehouse=wh).count() == 600
 
 
 def test_lines_that_land_again_are_added_once(spark, scratch):
