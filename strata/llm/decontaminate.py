@@ -7,13 +7,15 @@ latent space. A second pass slides windows over every document and compares them
 benchmark item by cosine in that space. The share of a window's weight on words that the
 benchmark uses at all bounds its cosine with any item, so most windows are never projected.
 Where an item comes close, the longest common subsequence of words decides, and a looser match
-also needs the item's answer, its last sentence.
+also needs the item's answer: its last sentence, or the last third of a single sentence. Items
+shorter than the smallest window are also looked for word for word, at every place.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ SKETCH_ROWS = 48
 RANK = 64
 PASSAGE = 32  # words per passage of the sketch
 WINDOWS, STRIDE = (16, 32, 64), 8
-CLOSE = 0.6
+CLOSE, VERBATIM = 0.6, 0.99
+FEW_WORDS = 8  # items with fewer words count only word for word
 VOCABULARY_BITS = 22
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.8
 ITEMS_AT_ONCE = 1024
@@ -100,6 +103,12 @@ def _masks(words: list[int]) -> dict[int, int]:
     return out
 
 
+def _answer(words: list[int], text: str) -> int:
+    """How many words at the end of an item are its answer."""
+    sentences = re.split(r"(?<=[.!?])\s+", text.strip())
+    return max(1, len(re.findall(r"[^\x20\x09-\x0D]+", sentences[-1]))) if len(sentences) > 1 else -(-len(words) // 3)
+
+
 def _hashes(texts: list[str]) -> list[np.ndarray]:
     out = []
     for _, _, data, offsets in text_slices(pa.array(texts, pa.string())):
@@ -123,7 +132,7 @@ class ItemIndex:
     @staticmethod
     def build(items: list[tuple[int, str]], held: np.ndarray, sketch: np.ndarray) -> ItemIndex:
         words = _hashes([text for _, text in items])
-        answers = _hashes([re.split(r"(?<=[.!?])\s+", text.strip())[-1] for _, text in items])
+        answers = [w[-_answer(w, text) :] for w, (_, text) in zip(words, items)]
         idf = np.log((held.sum() / PASSAGE + 2) / (held + 1)).clip(0)
         tfidf = np.zeros((len(items), FEATURES))
         for row, w in zip(tfidf, words):
@@ -143,25 +152,31 @@ class ItemIndex:
         )
 
     def candidates(self, hashes: np.ndarray, rows: np.ndarray):
-        """(row, item, window start, cosine) of the windows close to an item."""
+        """(row, item, window start, cosine, whole) of the windows close to an item.
+
+        A ``whole`` window is as long as a short item and can only be a copy of it.
+        """
         row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
         feature = (hashes % np.uint64(FEATURES)).astype(np.int64)
         weight = self.weights[feature].astype(np.float64)
         known = weight * self.vocabulary[(hashes >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int64)]
         weight, known = (np.append(0.0, np.cumsum(x)) for x in (weight, known))
         every = np.arange(len(hashes))
-        starts = every[(every - rows[row]) % STRIDE == 0]
-        for size in WINDOWS:
+        strides = [(size, every[(every - rows[row]) % STRIDE == 0]) for size in WINDOWS]
+        strides += [(size, every) for size in sorted({len(w) for w in self.words if len(w) < min(WINDOWS)})]
+        for size, starts in strides:
+            whole = size < min(WINDOWS)
+            close = VERBATIM if whole else CLOSE
             ends = np.minimum(starts + size, rows[row[starts] + 1])
-            bound = known[ends] - known[starts] >= CLOSE**2 * (weight[ends] - weight[starts])
+            bound = known[ends] - known[starts] >= close**2 * (weight[ends] - weight[starts])
             for at in range(0, len(kept := np.flatnonzero(bound)), 4096):
                 start, end = starts[kept[at : at + 4096]], ends[kept[at : at + 4096]]
                 words = np.minimum(start[:, None] + np.arange(size), len(hashes) - 1)
                 v = np.einsum("ijk,ij->ik", self.project[feature[words]], (words < end[:, None]).astype(np.float32))
                 v /= np.linalg.norm(v, axis=1, keepdims=True).clip(1e-6)
                 cosine = v @ self.vectors
-                w, item = np.nonzero(cosine >= CLOSE)
-                yield from zip(row[start[w]].tolist(), item.tolist(), start[w].tolist(), cosine[w, item].tolist())
+                w, item = np.nonzero(cosine >= close)
+                yield from zip(row[start[w]].tolist(), item.tolist(), start[w].tolist(), cosine[w, item].tolist(), repeat(whole))
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -171,8 +186,12 @@ class ItemIndex:
         for first, _, data, offsets in text_slices(texts):
             words = words_of(data, offsets)
             best: dict[tuple[int, int], dict] = {}
-            for row, item, start, cosine in self.candidates(words.hashes, words.rows):
+            for row, item, start, cosine, whole in self.candidates(words.hashes, words.rows):
                 n = len(self.words[item])
+                if n < FEW_WORDS and not whole:
+                    continue
+                if whole and words.hashes[start : start + n].tolist() != self.words[item]:
+                    continue
                 lo, hi = max(words.rows[row], start - n), min(words.rows[row + 1], start + max(WINDOWS) + n)
                 near = words.hashes[lo:hi].tolist()
                 # Every word that is missing shortens the common subsequence by one at least.
