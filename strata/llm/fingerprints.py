@@ -1,10 +1,14 @@
 """Document fingerprints from closed syncmers over words.
 
-A k-mer of ``KMER`` consecutive words is chosen when the smallest hash among its inner
+A k-mer of ``INNER + SPAN - 1`` consecutive words is chosen when the smallest hash among its inner
 ``INNER``-word substrings lies at its first or last position. Whether a k-mer is chosen
 depends on its own words alone, so a passage keeps its anchors wherever it stands, and two
 texts that share a passage share the anchors inside it, in order.
 
+Short texts have too few words for that. Below twice ``SHORT`` characters, shorter k-mers of
+characters are chosen as well, and below ``SHORT`` those alone, so a text that an edit shortens
+by up to half still shares a kind of anchor with what it was.
+
 Everything is built-in array functions on the executors' JVM; no Python runs on rows.
 """
 
@@ -17,7 +21,8 @@ from strata.sources.tables import read_table
 
 INNER = 2
 SPAN = 8  # inner substrings of a k-mer; a power of two
-KMER = INNER + SPAN - 1
+SHORT = 400  # characters
+CHARACTER_SPAN = SPAN // 2
 NO_ID = -(2**63)
 
 
@@ -27,31 +32,40 @@ def _shifted(a: str, by: int, f) -> Column:
     return F.zip_with(col, F.slice(col, by + 1, F.greatest(F.size(col), F.lit(1))), f)
 
 
-def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Adds ``out``: the hashes of the chosen k-mers of a non-NULL text, in order of position.
+def _with_chosen(df: DataFrame, units: Column, span: int, out: str) -> DataFrame:
+    """Adds ``out``: the hashes of the chosen k-mers of an array of strings, in order of position.
 
-    A text of at most ``KMER`` words, or in which no k-mer is chosen, has one anchor: the hash
-    of its words.
+    Where there is one k-mer at most, or none is chosen, all units together are one; no units give none.
     """
-    w, s, m = f"_{out}_words", f"_{out}_inner", f"_{out}_least"
-    df = df.withColumn(w, F.transform(F.split(F.lower(text), r"\s+"), lambda x: F.xxhash64(x)))
+    w, s, m = f"_{out}_units", f"_{out}_inner", f"_{out}_least"
+    kmer = INNER + span - 1
+    df = df.withColumn(w, F.transform(units, lambda x: F.xxhash64(x)))
     df = df.withColumn(s, _shifted(w, 1, lambda a, b: F.xxhash64(a, b))).withColumn(m, F.col(s))
     step = 1
-    while step < SPAN:
+    while step < span:
         df = df.withColumn(m, _shifted(m, step, lambda a, b: F.least(a, b)))
         step *= 2
     chosen = F.filter(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - KMER, F.lit(0))),
-        lambda i: (F.size(w) <= KMER)
+        F.sequence(F.lit(0), F.greatest(F.size(w) - kmer, F.lit(0))),
+        lambda i: (F.size(w) <= kmer)
         | (F.get(F.col(m), i) == F.get(F.col(s), i))
-        | (F.get(F.col(m), i) == F.get(F.col(s), i + (SPAN - 1))),
+        | (F.get(F.col(m), i) == F.get(F.col(s), i + (span - 1))),
     )
-    df = df.withColumn(out, F.transform(chosen, lambda i: F.xxhash64(F.slice(F.col(w), i + 1, KMER))))
-    none = F.size(out) == 0
-    df = df.withColumn(out, F.when(none, F.array(F.xxhash64(w))).otherwise(F.col(out)))
+    df = df.withColumn(out, F.transform(chosen, lambda i: F.xxhash64(F.slice(F.col(w), i + 1, kmer))))
+    df = df.withColumn(out, F.when(F.size(w) == 0, F.array().cast("array<bigint>")).when(F.size(out) == 0, F.array(F.xxhash64(w))).otherwise(F.col(out)))
     return df.drop(w, s, m)
 
 
+def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: the anchors of a non-NULL text, those of characters before those of words."""
+    none = F.array().cast("array<string>")
+    characters = F.when(F.length(text) < 2 * SHORT, F.split(F.lower(text), "")).otherwise(none)
+    words = F.when(F.length(text) >= SHORT, F.split(F.lower(text), r"\s+")).otherwise(none)
+    df = _with_chosen(df, characters, CHARACTER_SPAN, f"_{out}_characters")
+    df = _with_chosen(df, words, SPAN, f"_{out}_words")
+    return df.withColumn(out, F.concat(f"_{out}_characters", f"_{out}_words")).drop(f"_{out}_characters", f"_{out}_words")
+
+
 def fingerprint(anchors: Column) -> Column:
     """The anchors as text: eight hexadecimal digits each, in order."""
     return F.array_join(F.transform(anchors, lambda x: F.lower(F.lpad(F.hex(F.shiftrightunsigned(x, 32)), 8, "0"))), "")

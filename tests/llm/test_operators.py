@@ -146,6 +146,29 @@ def test_licence_notices_and_texts_are_found(spark, no_docs):
     assert licenses.scan(no_docs).count() == 0
 
 
+def test_licence_texts_are_found_inside_longer_documents(spark):
+    # Made-up surroundings; every licence text is spread over paragraphs by its sentences.
+    around = "A tool for gardens.\n\nIt counts the plants of a bed.\n\n{}\n\nWater them often.\n\nThat is all."
+    names = sorted(licenses.TEXTS)
+    texts = [around.format(re.sub(r"(?<=[.:]) (?=[A-Z])", "\n\n", licenses.TEXTS[n].replace("\n", " "))) for n in names]
+    texts += ["Copyright 2024 Foo. Released under the MIT License. Have fun.", around.format("Nothing to see.")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in licenses.scan(df).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert {n: found.get(i) for i, n in enumerate(names)} == {n: {n} for n in names}
+    assert found[len(names)] == {"MIT"} and len(names) + 1 not in found
+
+
+def test_short_texts_keep_anchors_in_their_unchanged_half(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdefgh ijklmn op") for _ in range(draw.randint(24, 900))) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = fingerprints.edit_report(df).collect()
+    assert sum(r.near_edited > 0 for r in rows) >= 0.97 * len(rows)
+    assert sum(r.near_next > 0.1 for r in rows) <= 0.03 * len(rows)
+
+
 def test_fingerprints_follow_the_next_document(docs, no_docs):
     rows = sorted(((r.doc_id if r.doc_id is not None else -1), r.text or "") for r in docs.collect())
     expected = []
@@ -192,6 +215,26 @@ def test_symbols_at_word_ends_doubled_letters_and_spaced_letters_are_read(spark)
     assert model.evidence(["b o o b", "shi+ happens", "other words"]).tolist() == [[3.0, 0.0], [2.0, 0.0], [0.0, 0.0]]
 
 
+def test_short_and_paraphrased_benchmark_items_are_found(spark):
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choice("abcdeimnorstu") for _ in range(draw.randint(2, 8))) for _ in range(3000)]
+    words = lambda n: [vocabulary[int(3000 ** draw.random()) - 1] for _ in range(n)]
+    items = [words(5 + i % 20) for i in range(200)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+
+    def found(passages):
+        rows = [(i, " ".join([*words(60), *p, *words(60)])) for i, p in enumerate(passages)]
+        hits = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+        return sum(r.doc_id == r.item_id for r in hits) / len(items), sum(r.doc_id != r.item_id for r in hits)
+
+    exact, other = found(items)
+    # One word in eight gives way to another.
+    loose, _ = found([[w if draw.random() > 0.125 else draw.choice(vocabulary) for w in p] for p in items])
+    clean, wrong = found([words(20) for _ in items])
+    print(exact, other, loose, clean, wrong)
+    assert exact >= 0.98 and loose >= 0.75 and clean == 0 and other + wrong <= 2
+
+
 def test_benchmark_items_are_found_with_words_missing(spark, docs, no_docs):
     items = [(r.doc_id, " ".join(r.text.split()[:18])) for r in docs.filter("doc_id between 20 and 24").collect()]
     benchmark = spark.createDataFrame([*items, (99, None), (98, "")], "item_id long, text string")
