@@ -35,6 +35,17 @@ def test_batch_append_is_idempotent(spark, scratch):
     assert wh.table("bronze", "t").count() == 5
 
 
+def test_cluster_without_a_warehouse_folder_keeps_tables_beside_its_checkpoints(spark, data_root, monkeypatch):
+    from strata import session
+    from strata.jobs import extracts
+
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://somewhere:7077")
+    monkeypatch.setattr(session, "default_warehouse_dir", lambda spark: spark.conf.get("spark.sql.warehouse.dir"))
+    rejects = extracts.extract_rejects(spark, f"{data_root}/sf0.001")
+    assert rejects.count() > 0
+    assert all(f.startswith("file:") and "/checkpoints/" in f for f in rejects.inputFiles())
+
+
 def test_full_refresh_twice_gives_equal_tables(spark, scratch, data_root):
     import os
 
