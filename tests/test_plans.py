@@ -35,3 +35,14 @@ def test_surrogate_keys_avoid_single_partition_row_window(spark, data_root):
     # The keyed rows are a file scan plus a projection: no exchange, window or join.
     assert "Exchange" not in text and "Window" not in text and "Join" not in text
     assert "FileScan parquet" in text
+
+
+def test_sales_are_not_shuffled_for_a_large_product_dimension(spark):
+    from strata.plans.gold import fact_sales
+
+    sales = spark.sql("""SELECT 'o' sls_ord_num, '7' sls_prd_key, 1 sls_cust_id, DATE'2024-01-01' sls_order_dt, DATE'2024-01-01' sls_ship_dt,
+                         DATE'2024-01-01' sls_due_dt, 1 sls_sales, 1 sls_quantity, 1 sls_price""")
+    products = spark.range(250_000).selectExpr("string(id) product_number", "id product_key")
+    fact = fact_sales(sales, products, spark.sql("SELECT 1 customer_id, 5L customer_key"))
+    assert "hashpartitioning" not in plan(fact)
+    assert [(r.product_key, r.customer_key) for r in fact.collect()] == [(7, 5)]

@@ -138,6 +138,16 @@ def test_salted_lookup_equals_plain_join(spark):
     assert sorted(map(repr, salted)) == sorted(map(repr, plain))
 
 
+def test_large_dimensions_are_joined_without_sorting_the_fact(spark, monkeypatch):
+    from strata.operators import skew
+
+    monkeypatch.setattr(skew, "HASH_JOIN_ROWS", 0)
+    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, i int")
+    joined = skew.lookup_join(fact, spark.createDataFrame([("a", 5)], "dk string, v int"), "k", "dk", broadcast_rows=0)
+    assert "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.i, r.v) for r in joined.collect()) == [(1, 5), (2, None), (3, None)]
+
+
 def test_salted_range_and_anti_joins_equal_plain_joins(spark):
     from strata.operators.joins import anti_join
     from strata.operators.skew import lookup_join
