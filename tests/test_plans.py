@@ -46,3 +46,12 @@ def test_sales_are_not_shuffled_for_a_large_product_dimension(spark):
     fact = fact_sales(sales, products, spark.sql("SELECT 1 customer_id, 5L customer_key"))
     assert "hashpartitioning" not in plan(fact)
     assert [(r.product_key, r.customer_key) for r in fact.collect()] == [(7, 5)]
+
+
+def test_only_rows_with_a_repeated_hash_are_compared(spark):
+    from strata.plans.quality import duplicate_rows
+
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), ("a", None), ("b", 1), (None, None)], "k string, v int")
+    found = duplicate_rows(rows)
+    assert "LeftSemi" in plan(found)
+    assert sorted(map(repr, found.collect())) == ["Row(k='a', v=1, copies=2)", "Row(k='a', v=None, copies=2)"]
