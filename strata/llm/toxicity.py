@@ -8,8 +8,8 @@ read as written too. These readings and their beginnings are then scored by how
 tie them to toxicity, and a logistic model turns a document's strongest words into a
 probability.
 
-The language model, the word scores and the logistic model are fitted on at most
-``TRAINING_ROWS`` labelled documents, chosen by a hash of their id.
+The language model, the word scores and the logistic model are fitted on all labelled documents
+outside the held-out fold.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from strata.llm.workers import release_memory, tidy
 from strata.session import materialize_table
 from strata.sources.tables import read_table
 
-TRAINING_ROWS = 20_000
 MIN_DOCUMENTS = 3
 # Letters that a character may stand for, beside itself.
 LEET = {
@@ -44,6 +43,8 @@ PUNCTUATION = "".join(c for c in EDGES if c not in LEET)
 # Four or more single characters with spaces between them.
 SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){3,}(?!\S)")
 HELD_WORDS = 100_000
+# Counts that a task holds before it hands them on.
+HELD_COUNTS = 500_000
 
 
 class Restorer:
@@ -152,17 +153,23 @@ class ToxicityModel:
     weights: dict[str, float] = field(default_factory=dict)
     # Intercept, strongest word, second strongest word.
     logistic: tuple[float, float, float] = (-6.0, 0.0, 0.0)
+    # Weights of the words read so far; never sent along with the model.
+    known: Memory | None = field(default=None, repr=False, compare=False)
 
-    def evidence(self, texts) -> np.ndarray:
-        """For each text the weights of its two strongest words; 0 where there is none."""
-        restore, weigh = Restorer(self.grams), self.weights.get
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"known": None}
 
-        def weight(word: str) -> float:
-            return max(weigh(f, 0.0) for w in readings(word, restore) for f in features(w))
+    def remember(self) -> Memory:
+        restore, weigh = Restorer(self.grams), self.weights.get
+        return Memory(lambda word: max(weigh(f, 0.0) for w in readings(word, restore) for f in features(w)))
 
-        known, out = Memory(weight), []
+    def evidence(self, texts) -> np.ndarray:
+        """For each text the weights of its two strongest words; 0 where there is none."""
+        if self.known is None:
+            self.known = self.remember()
+        out = []
         for text in texts:
-            found = [x for x in map(known.__getitem__, distinct_words(text or "")) if x]
+            found = [x for x in map(self.known.__getitem__, distinct_words(text or "")) if x]
             out.append(([0.0, 0.0] + sorted(found))[:-3:-1])
         return np.array(out).reshape(-1, 2)
 
@@ -176,41 +183,72 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")), F.lit(5)).cast("int")
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Ridge-regularised logistic regression by Newton's method; the first weight is the intercept."""
-    x = np.column_stack([np.ones(len(x)), x])
-    w, penalty = np.zeros(x.shape[1]), np.diag([1e-3] + [ridge] * (x.shape[1] - 1))
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (p - y) + penalty @ w)
-    return w
-
+def fit_logistic(rows: DataFrame, ridge: float = 1.0) -> tuple[float, float, float]:
+    """Ridge-regularised logistic regression of ``y`` on ``a`` and ``b`` over rows that count ``n`` times.
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fits the model on up to ``rows`` labelled documents outside the held-out fold.
+    Newton's method: each step needs only the sums of the gradient and of the curvature. The first
+    weight is the intercept.
+    """
+    w, penalty = np.zeros(3), np.diag([1e-3, ridge, ridge])
+    x = [F.lit(1.0), F.col("a"), F.col("b")]
+    pairs = [(i, j) for i in range(3) for j in range(i, 3)]
+    for _ in range(30):
+        z = sum((c * float(v) for c, v in zip(x, w)), F.lit(0.0))
+        p = 1 / (1 + F.exp(-F.greatest(F.least(z, F.lit(30.0)), F.lit(-30.0))))
+        scored = rows.withColumn("p", p)
+        miss, bend = F.col("n") * (F.col("p") - F.col("y")), F.col("n") * F.col("p") * (1 - F.col("p"))
+        sums = scored.agg(*[F.sum(miss * c) for c in x], *[F.sum(bend * x[i] * x[j]) for i, j in pairs]).first()
+        curve = np.zeros((3, 3))
+        for (i, j), v in zip(pairs, sums[3:]):
+            curve[i, j] = curve[j, i] = v
+        step = np.linalg.solve(curve + penalty, np.array(sums[:3]) + penalty @ w)
+        w = w - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return tuple(float(v) for v in w)
+
+
+def in_parts(total: Counter, limit: int = 0):
+    """Hands on the counts and forgets them once there are more than ``limit``."""
+    if len(total) > limit:
+        keys, values = pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())
+        total.clear()
+        yield keys, values
+
+
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fits the model on all labelled documents outside the held-out fold.
 
     One half gives the character model and the word scores, the other the logistic model. A
     document labelled more than once counts as toxic if any label says so. Without labels of
     both kinds every score is near 0.
     """
     spark = docs.sparkSession
-    spread = F.xxhash64(F.col("doc_id"), F.lit(7))
-    sample = (
+    labelled = (
         labels.filter((fold() != 0) & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .orderBy(spread).limit(rows)
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"), (F.pmod(spread, F.lit(2)) == 0).alias("first"))
+        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+        .withColumn("first", F.pmod(F.xxhash64(F.col("doc_id"), F.lit(7)), F.lit(2)) == 0)
     )
-    # Bounded by ``rows``.
-    texts = materialize_table(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").filter("text is not null"))
+    texts = materialize_table(docs.select("doc_id", "text").filter("text is not null").join(labelled, "doc_id"))
     first, second = texts.filter("first"), texts.filter("not first")
 
     def count_grams(batches):
+        # A word's trigrams are taken once for all documents that hold it.
+        def grams_of(words, n):
+            out: Counter = Counter()
+            for word, k in zip(words.to_pylist(), n.to_pylist()):
+                for gram, times in trigrams([word]).items():
+                    out[gram] += k * times
+            return pa.RecordBatch.from_pydict({"gram": pa.array(list(out), pa.string()), "n": pa.array(list(out.values()), pa.int64())})
+
         total: Counter = Counter()
         for batch in batches:
             for text in one_by_one(batch.column(0)):
-                total.update(trigrams(plain_words(text)))
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(list(total), pa.string()), "n": pa.array(list(total.values()), pa.int64())})
+                total.update(plain_words(text))
+                for words, n in in_parts(total, HELD_COUNTS):
+                    yield grams_of(words, n)
+        for words, n in in_parts(total):
+            yield grams_of(words, n)
 
     grams = first.select("text").mapInArrow(tidy(count_grams), "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     grams = {r.gram: r.n for r in grams.filter("n > 2").collect()}
@@ -221,37 +259,32 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     if not toxic or not clean:
         return ToxicityModel(grams)
 
-    def documents_with(wanted=None):
-        """Counts the documents that hold a feature, one of ``wanted`` if given."""
-
-        def count(batches):
-            restore, total = Restorer(shared.value), Counter()
-            only = wanted.value if wanted else None
-            known = Memory(lambda word: [f for w in readings(word, restore) for f in features(w) if only is None or f in only])
-            for batch in batches:
-                for text in one_by_one(batch.column(0)):
-                    total.update({f for w in distinct_words(text) for f in known[w]})
-            yield pa.RecordBatch.from_pydict({"feature": pa.array(list(total), pa.string()), "n": pa.array(list(total.values()), pa.int64())})
-
-        return count
-
-    def counted(texts: DataFrame, wanted=None) -> dict[str, int]:
-        found = texts.select("text").mapInArrow(tidy(documents_with(wanted)), "feature string, n long")
-        found = found.groupBy("feature").agg(F.sum("n").alias("n")).filter(F.col("n") >= (1 if wanted else MIN_DOCUMENTS))
-        return {r.feature: r.n for r in found.collect()}
-
-    in_toxic = counted(first.filter("toxic > 0"))
-    in_clean = counted(first.filter("toxic <= 0"), spark.sparkContext.broadcast(set(in_toxic)))
+    def count_documents(batches):
+        """Counts the documents that hold a feature."""
+        restore, total = Restorer(shared.value), Counter()
+        known = Memory(lambda word: [f for w in readings(word, restore) for f in features(w)])
+        for batch in batches:
+            for text in one_by_one(batch.column(0)):
+                total.update({f for w in distinct_words(text) for f in known[w]})
+                for found, n in in_parts(total, HELD_COUNTS):
+                    yield pa.RecordBatch.from_pydict({"feature": found, "n": n})
+        for found, n in in_parts(total):
+            yield pa.RecordBatch.from_pydict({"feature": found, "n": n})
+
+    def counted(texts: DataFrame, name: str) -> DataFrame:
+        found = texts.select("text").mapInArrow(tidy(count_documents), "feature string, n long")
+        return found.groupBy("feature").agg(F.sum("n").alias(name))
+
+    in_toxic = counted(first.filter("toxic > 0"), "t").filter(F.col("t") >= MIN_DOCUMENTS)
+    both = in_toxic.join(counted(first.filter("toxic <= 0"), "c"), "feature", "left").fillna(0, ["c"])
     # Shares of both kinds of document that hold the feature, drawn towards each other.
-    weights = {
-        f: math.log((n + 0.5) / (toxic + 1) / ((in_clean.get(f, 0) + 0.5 + 0.5 * clean / toxic) / (clean + 1)))
-        for f, n in in_toxic.items()
-    }
-    model = ToxicityModel(grams, {f: w for f, w in weights.items() if w > 0.5})
-    rest = second.select("toxic", evidence_of(spark, model)("text").alias("e")).collect()
-    if len({r.toxic > 0 for r in rest}) == 2:
-        x, y = np.array([r.e for r in rest]), np.array([float(r.toxic > 0) for r in rest])
-        model.logistic = tuple(float(v) for v in fit_logistic(x, y))
+    ratio = (F.col("t") + 0.5) / (toxic + 1) / ((F.col("c") + 0.5 + 0.5 * clean / toxic) / (clean + 1))
+    weights = {r.feature: math.log(r.ratio) for r in both.select("feature", ratio.alias("ratio")).filter(F.log("ratio") > 0.5).collect()}
+    model = ToxicityModel(grams, weights)
+    evidence = second.select((F.col("toxic") > 0).cast("double").alias("y"), evidence_of(spark, model)("text").alias("e"))
+    rest = materialize_table(evidence.groupBy("y", F.col("e")[0].alias("a"), F.col("e")[1].alias("b")).agg(F.count("*").alias("n")))
+    if rest.select("y").distinct().count() == 2:
+        model.logistic = fit_logistic(rest)
     return model
 
 

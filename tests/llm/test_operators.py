@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, fingerprints, language_model, licenses, near_duplicates, packing, repeats, tokens, toxicity, warc
 
@@ -203,6 +204,13 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert bad > 0.5 > max(good, empty)
 
 
+def test_toxicity_learns_from_every_labelled_document_outside_the_held_out_fold(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("hello").alias("text"))
+    model = toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
+    half = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2)) == 0
+    assert model.grams["^^h"] == docs.filter((toxicity.fold() != 0) & half).count()
+
+
 def test_symbols_at_word_ends_doubled_letters_and_spaced_letters_are_read(spark):
     restore = toxicity.Restorer(toxicity.trigrams(["ass", "shit", "stupid", "moron", "other", "words"] * 50))
     disguised = ("a$$", "@$$", "shi+", "stuupid", "mooron", "(words)")
