@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.workers import release_memory, tidy
+from strata.operators.joins import broadcast_if_small
 from strata.session import materialize_table
 from strata.sources.tables import read_table
 
@@ -45,6 +46,22 @@ SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){3,}(?!\S)")
 HELD_WORDS = 100_000
 # Counts that a task holds before it hands them on.
 HELD_COUNTS = 500_000
+# Labelled documents, some 60 bytes each, that are sent to every executor.
+BROADCAST_LABELS = 2_000_000
+
+
+class Memory(dict):
+    """Remembers a function's results, up to ``HELD_WORDS`` of them at a time."""
+
+    def __init__(self, f):
+        super().__init__()
+        self.f = f
+
+    def __missing__(self, key):
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        value = self[key] = self.f(key)
+        return value
 
 
 class Restorer:
@@ -55,15 +72,30 @@ class Restorer:
         self.before: Counter = Counter()
         for gram, n in counts.items():
             self.before[gram[:2]] += n
+        self.costs, self.spelled = Memory(self.cost), Memory(self.spell)
 
-    def cost(self, context: str, char: str) -> float:
-        return math.log((self.counts.get(context + char, 0) + 0.05) / (self.before.get(context, 0) + 2.0))
+    def cost(self, gram: str) -> float:
+        return math.log((self.counts.get(gram, 0) + 0.05) / (self.before.get(gram[:2], 0) + 2.0))
 
     def __call__(self, word: str) -> str:
+        return self.spelled[word]
+
+    def spell(self, word: str) -> str:
         """Viterbi over states of the last two letters; the work grows with the word's length."""
+        costs = self.costs
         paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
+        best: dict[str, tuple[float, tuple | None]]
         previous = ""
         for c in word:
+            if c.isalpha() and c != previous:
+                # A letter that repeats no other stands for itself alone.
+                best = {}
+                for state, (score, path) in paths.items():
+                    to, total = state[1] + c, score + costs[state + c]
+                    if to not in best or total > best[to][0]:
+                        best[to] = (total, (path, c))
+                previous, paths = c, best
+                continue
             steps = [(x, AS_LETTER) for x in LEET.get(c, "")]
             if c.isalpha():
                 steps.append((c, 0.0))
@@ -72,15 +104,15 @@ class Restorer:
             else:
                 steps.append(("", DROPPED))
             previous = c
-            best: dict[str, tuple[float, tuple | None]] = {}
+            best = {}
             for state, (score, path) in paths.items():
                 for letter, cost in steps:
                     to = state[1] + letter if letter else state
-                    total = score + cost + (self.cost(state, letter) if letter else 0.0)
+                    total = score + cost + (costs[state + letter] if letter else 0.0)
                     if to not in best or total > best[to][0]:
                         best[to] = (total, (path, letter) if letter else path)
             paths = best
-        path = max((score + self.cost(state, "$"), state, path) for state, (score, path) in paths.items())[2]
+        path = max((score + costs[state + "$"], state, path) for state, (score, path) in paths.items())[2]
         letters = []
         while path:
             path, letter = path
@@ -118,6 +150,8 @@ def restored(word: str, restore: Restorer) -> str:
 
 def readings(word: str, restore: Restorer) -> set[str]:
     """The restored word and, if it is made of letters, the word as written."""
+    if word.isalpha() and not DOUBLE.search(word):
+        return {word}
     bare = word.strip(EDGES)
     return {restored(word, restore), bare} if PLAIN.match(bare) else {restored(word, restore)}
 
@@ -128,20 +162,6 @@ def distinct_words(text: str) -> set[str]:
     return set(text.split()) | {"".join(run.split()) for run in SPACED.findall(text)}
 
 
-class Memory(dict):
-    """Remembers a function's results, up to ``HELD_WORDS`` of them at a time."""
-
-    def __init__(self, f):
-        super().__init__()
-        self.f = f
-
-    def __missing__(self, key):
-        if len(self) >= HELD_WORDS:
-            self.clear()
-        value = self[key] = self.f(key)
-        return value
-
-
 def features(word: str) -> list[str]:
     """The word and its beginnings of up to four, five and six letters, which inflected forms share."""
     return [word, word[:4] + "*", word[:5] + "*", word[:6] + "*"]
@@ -161,7 +181,11 @@ class ToxicityModel:
 
     def remember(self) -> Memory:
         restore, weigh = Restorer(self.grams), self.weights.get
-        return Memory(lambda word: max(weigh(f, 0.0) for w in readings(word, restore) for f in features(w)))
+
+        def strongest(word: str) -> float:
+            return max([weigh(f, 0.0) for w in readings(word, restore) for f in features(w)])
+
+        return Memory(strongest)
 
     def evidence(self, texts) -> np.ndarray:
         """For each text the weights of its two strongest words; 0 where there is none."""
@@ -216,6 +240,20 @@ def in_parts(total: Counter, limit: int = 0):
         yield keys, values
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled documents outside the held-out fold: doc_id, text, toxic and whether they are of the first half.
+
+    Labels are far smaller than texts: up to ``BROADCAST_LABELS`` of them go to the texts, which then need no shuffle.
+    """
+    labelled = (
+        labels.filter((fold() != 0) & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    )
+    texts = docs.select("doc_id", "text").filter((fold() != 0) & F.col("text").isNotNull())
+    joined = texts.join(broadcast_if_small(labelled, BROADCAST_LABELS), "doc_id")
+    return joined.withColumn("first", F.pmod(F.xxhash64(F.col("doc_id"), F.lit(7)), F.lit(2)) == 0)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fits the model on all labelled documents outside the held-out fold.
 
@@ -224,12 +262,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     both kinds every score is near 0.
     """
     spark = docs.sparkSession
-    labelled = (
-        labels.filter((fold() != 0) & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-        .withColumn("first", F.pmod(F.xxhash64(F.col("doc_id"), F.lit(7)), F.lit(2)) == 0)
-    )
-    texts = materialize_table(docs.select("doc_id", "text").filter("text is not null").join(labelled, "doc_id"))
+    texts = materialize_table(labelled_texts(docs, labels))
     first, second = texts.filter("first"), texts.filter("not first")
 
     def count_grams(batches):

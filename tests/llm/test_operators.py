@@ -204,6 +204,25 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert bad > 0.5 > max(good, empty)
 
 
+def test_toxicity_brings_labels_to_the_texts_without_a_shuffle_of_texts(spark):
+    df = spark.createDataFrame([(i, f"text {i}", i % 2) for i in range(50)], "doc_id long, text string, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = toxicity.labelled_texts(df.drop("toxic"), df.drop("text"))
+        assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == df.filter(toxicity.fold() != 0).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_disguised_words_are_spelled_once(monkeypatch):
+    restore = toxicity.Restorer(toxicity.trigrams(["idiot", "words"]))
+    assert restore("1d10t") == restore("1d10t") == "idiot"
+    monkeypatch.setattr(restore.spelled, "f", lambda word: 1 / 0)
+    assert restore("1d10t") == "idiot"
+
+
 def test_toxicity_learns_from_every_labelled_document_outside_the_held_out_fold(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("hello").alias("text"))
     model = toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
