@@ -27,7 +27,7 @@ from pyspark.sql import Window
 
 from strata.llm.tokens import Encoder, default_encoder
 from strata.llm.words import LOWER, text_slices, words_of
-from strata.llm.workers import tidy
+from strata.llm.workers import release_memory, reuse_memory, tidy
 from strata.session import materialize_table
 from strata.sources.tables import read_table
 
@@ -107,6 +107,20 @@ class AttentionModel:
 
     def forward(self, windows: np.ndarray):
         """Log-probabilities of the classes at the last ``STEP`` places of each window, and what training needs."""
+        (_, total, logits), state = self._attend(windows)
+        logits -= np.log(total)
+        return logits, state
+
+    def next_logs(self, windows: np.ndarray) -> np.ndarray:
+        """Log-probability of the class of each of the last ``STEP`` ids of each window."""
+        (_, total, logits), _ = self._attend(windows)
+        return logits[np.arange(len(logits)), self._next_classes(windows)] - np.log(total[:, 0])
+
+    def _next_classes(self, windows: np.ndarray) -> np.ndarray:
+        return np.minimum(self.classes[windows[:, STEP:]].ravel(), CLASSES - 1)
+
+    def _attend(self, windows: np.ndarray):
+        """Exponentials over the classes, their sums and the exponents, and what training needs."""
         p = self.p
         x = p["embed"][self.classes[windows[:, :-1]]] + p["own"][windows[:, :-1]]
         asked = x[:, STEP - 1 :]
@@ -117,20 +131,19 @@ class AttentionModel:
         weight, total, _ = _exponentials((q * scale) @ k.transpose(0, 2, 1) + near)
         weight /= total
         hidden = asked + weight @ v
-        _, total, logits = _exponentials(hidden.reshape(-1, WIDTH) @ p["out"] + p["bias"])
-        logits -= np.log(total)
-        return logits, (x, asked, q, k, v, distance, weight, hidden)
+        logits = hidden.reshape(-1, WIDTH) @ p["out"]
+        logits += p["bias"]
+        return _exponentials(logits), (x, asked, q, k, v, distance, weight, hidden)
 
     def gradients(self, windows: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean negative log-probability of the scored places.
 
         Those of the ids' own embeddings are given for the distinct ids read, in ascending order.
         """
-        p, (logits, (x, asked, q, k, v, distance, weight, hidden)) = self.p, self.forward(windows)
-        d = np.exp(logits)
-        rows = np.arange(len(d))
-        d[rows, np.minimum(self.classes[windows[:, STEP:]].ravel(), CLASSES - 1)] -= 1
-        d *= scored.reshape(-1, 1) / max(1, scored.sum())
+        p, ((d, total, _), (x, asked, q, k, v, distance, weight, hidden)) = self.p, self._attend(windows)
+        share = scored.reshape(-1, 1) / np.float32(max(1, scored.sum()))
+        d *= share / total
+        d[np.arange(len(d)), self._next_classes(windows)] -= share[:, 0]
         g = {"out": hidden.reshape(-1, WIDTH).T @ d, "bias": d.sum(axis=0)}
         dh = (d @ p["out"].T).reshape(hidden.shape)
         dw, dv = dh @ v.transpose(0, 2, 1), weight.transpose(0, 2, 1) @ dh
@@ -228,6 +241,24 @@ def _count_common(docs: DataFrame, common: np.ndarray) -> np.ndarray:
     return out
 
 
+def _spelled(common: np.ndarray, hit: np.ndarray, parts: list[list[int]], back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some words in order, and where each word's ids begin and the last one's end.
+
+    ``hit`` marks the common words, whose ids are in ``common``, one each. The others are spelled
+    as the ``parts`` that ``back`` names. The work grows with these words, not with the vocabulary.
+    """
+    length = np.array([len(p) for p in parts], np.int64)
+    flat = np.array([i for p in parts for i in p], np.uint32)
+    size = np.ones(len(hit), np.int64)
+    rare = size[~hit] = length[back]
+    stop = np.append(0, np.cumsum(size))
+    ids = np.empty(stop[-1], np.uint32)
+    ids[stop[:-1][hit]] = common
+    begin = (np.cumsum(length) - length)[back]
+    ids[np.repeat(~hit, size)] = flat[np.repeat(begin - (np.cumsum(rare) - rare), rare) + np.arange(rare.sum())]
+    return ids, stop
+
+
 def _encode(docs: DataFrame, encoder: Encoder, common: np.ndarray, counts: np.ndarray) -> DataFrame:
     """Subword ids, the common words' part of the baseline and the rare words of every document."""
     shared = docs.sparkSession.sparkContext.broadcast((encoder, common, counts))
@@ -244,14 +275,7 @@ def _encode(docs: DataFrame, encoder: Encoder, common: np.ndarray, counts: np.nd
                 start, stop = words.start[~hit][one].tolist(), words.end[~hit][one].tolist()
                 lower = data.translate(LOWER)
                 parts = [ids_of(" " + lower[a:b].decode("utf-8", "replace")) for a, b in zip(start, stop)]
-                # Common words come first in the table of spellings, with one id each.
-                length = np.array([1] * len(common) + [len(p) for p in parts], np.int64)
-                flat = np.concatenate([np.arange(len(common)) + vocabulary, [i for p in parts for i in p]]).astype(np.uint32)
-                word = at.copy()
-                word[~hit] = len(common) + back
-                begin, size = (np.cumsum(length) - length)[word], length[word]
-                stop = np.append(0, np.cumsum(size))
-                ids = flat[np.repeat(begin - stop[:-1], size) + np.arange(stop[-1])]
+                ids, stop = _spelled(at[hit] + vocabulary, hit, parts, back)
                 sums = np.append(0, np.cumsum(np.where(hit, logs[at], 0.0) if len(logs) else np.zeros(len(hit))))
                 known = np.append(0, np.cumsum(hit & (counts[at] > 0) if len(logs) else hit))
                 r = words.rows
@@ -362,6 +386,7 @@ def _train(training: DataFrame, classes: np.ndarray, class_counts: np.ndarray) -
         shared = training.sparkSession.sparkContext.broadcast(model.packed())
 
         def fit(batches):
+            reuse_memory()
             own = AttentionModel.unpacked(*shared.value)
 
             def parts():
@@ -440,17 +465,18 @@ def score(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     @F.arrow_udf("double")
     def log_probability(texts: pa.Array) -> pa.Array:
+        reuse_memory()
         packed, within = shared.value
         model, out = AttentionModel.unpacked(*packed), []
         for batch in _small([pa.RecordBatch.from_arrays([texts], ["ids"])], 200):
             ids, rows = _ids(batch, 0, size - 1)
             total = within[ids].astype(np.float64)
             for windows, at, scored in windows_of(ids, rows, size):
-                logits = model.forward(windows)[0]
-                logits = logits[np.arange(len(logits)), np.minimum(model.classes[windows[:, STEP:]].ravel(), CLASSES - 1)]
-                total[at[scored]] += logits[scored.ravel()]
+                total[at[scored]] += model.next_logs(windows)[scored.ravel()]
             sums = np.append(0, np.cumsum(total))
             out.append((sums[rows[1:]] - sums[rows[:-1]]) / np.log(10))
+        del model
+        release_memory()
         return pa.array(np.concatenate(out) if out else [], pa.float64())
 
     end_log = float(np.log10(ends + 0.5))

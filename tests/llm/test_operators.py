@@ -295,6 +295,17 @@ def test_attention_gradients_match_finite_differences():
         assert abs((high - low) / 2e-4 - gradients[name][at]) < 1e-3 * max(1, abs(gradients[name][at]))
 
 
+def test_common_words_have_one_id_and_rare_words_are_spelled():
+    import numpy as np
+
+    hit = np.array([True, False, False, True, False])
+    ids, stop = language_model._spelled(np.array([100, 101]), hit, [[7, 8, 9], [], [5]], np.array([0, 1, 0]))
+    assert ids.tolist() == [100, 7, 8, 9, 101, 7, 8, 9]
+    assert stop.tolist() == [0, 1, 4, 4, 5, 8]
+    ids, stop = language_model._spelled(np.array([], np.int64), np.array([], bool), [], np.array([], np.int64))
+    assert ids.tolist() == [] and stop.tolist() == [0]
+
+
 def test_language_model_learns_from_every_training_document(spark):
     import numpy as np
 
