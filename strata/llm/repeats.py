@@ -224,11 +224,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def kept(text: pa.Array, runs: pa.Array) -> pa.Array:
+        out = pa.array((k.decode("utf-8", "ignore") for _, k, _ in _cut(text, runs)), pa.string())
         release_memory()
-        return pa.array([k.decode("utf-8", "ignore") for _, k, _ in _cut(text, runs)], pa.string())
+        return out
 
     out = _with_runs(docs)
-    out = out.withColumn("text", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept("text", "_runs")))
+    # Only texts that lose something are sent to Python: a function is called for every row, whatever stands around it.
+    cut = kept(F.when(F.col("_runs").isNotNull(), F.col("text")), "_runs")
+    out = out.withColumn("text", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)

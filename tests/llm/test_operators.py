@@ -57,6 +57,12 @@ def test_repeated_passages_match_a_byte_by_byte_search(docs, no_docs):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+def test_texts_that_lose_nothing_are_not_sent_to_python(docs):
+    plan = repeats.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    sent = re.search(r"kept\((.*?), _runs", plan)[1]
+    assert re.match(r"CASE WHEN isnotnull\(_runs#\d+\) THEN text#\d+ END", sent)
+
+
 def pairwise_groups(docs):
     """(doc_id, n_shingles, component_id) found by comparing every pair of documents."""
     sets = {}
