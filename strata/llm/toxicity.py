@@ -8,8 +8,8 @@ read as written too. These readings and their beginnings are then scored by how
 tie them to toxicity, and a logistic model turns a document's strongest words into a
 probability.
 
-The language model, the word scores and the logistic model are fitted on all labelled documents
-outside the held-out fold.
+The language model needs no labels and counts the words of all documents. The word scores and the
+logistic model are fitted on all labelled documents outside the held-out fold.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,8 @@ SPACED = re.compile(r"(?<!\S)\S(?:\s+\S){3,}(?!\S)")
 HELD_WORDS = 100_000
 # Counts that a task holds before it hands them on.
 HELD_COUNTS = 500_000
+# Texts whose words are told apart at once.
+COUNTED_TEXTS = 500
 # Labelled documents, some 60 bytes each, that are sent to every executor.
 BROADCAST_LABELS = 2_000_000
 
@@ -133,8 +136,29 @@ def trigrams(words) -> Counter:
     return out
 
 
-def plain_words(text: str) -> set[str]:
-    return {w for w in text.lower().split() if PLAIN.match(w)}
+def plain_trigrams(texts: pa.Array) -> dict[str, int]:
+    """Trigrams of the lower-case words made of letters alone; a word counts once for each text that holds it."""
+    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    words = split.flatten().dictionary_encode()
+    size = len(words.dictionary)
+    plain = pc.utf8_is_alpha(words.dictionary)
+    if not pc.any(plain).as_py():
+        return {}
+    # Word by text, so that equal words of a text stand together.
+    held = np.sort(pc.list_parent_indices(split).to_numpy().astype(np.int64) * size + words.indices.to_numpy())
+    n = np.bincount(held[np.append(True, held[1:] != held[:-1])] % size, minlength=size)
+    n = n[plain.to_numpy(zero_copy_only=False)]
+    kept = words.dictionary.filter(plain)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), kept), "$^^")[0].as_py()
+    letters = np.frombuffer(f"^^{joined}$".encode("utf-32-le"), np.uint32)
+    end = letters == ord("$")
+    whole = np.flatnonzero(~(end[:-2] | end[1:-1]))
+    times = n[np.cumsum(end)[whole]]
+    a, b, c = (letters[whole + i].astype(np.int64) for i in range(3))
+    grams = pa.array(a << 42 | b << 21 | c).dictionary_encode()
+    codes = grams.dictionary.to_numpy()[:, None] >> np.array([42, 21, 0]) & 0x1FFFFF
+    found = codes.astype(np.uint32).view("<U3").ravel()
+    return dict(zip(found.tolist(), np.bincount(grams.indices.to_numpy(), times).astype(np.int64).tolist()))
 
 
 def restored(word: str, restore: Restorer) -> str:
@@ -255,9 +279,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fits the model on all labelled documents outside the held-out fold.
+    """Fits the character model on all documents, the rest on all that are labelled outside the held-out fold.
 
-    One half gives the character model and the word scores, the other the logistic model. A
+    One half of those gives the word scores, the other the logistic model, which so learns how
+    strong the scores are in documents that they do not stem from. A
     document labelled more than once counts as toxic if any label says so. Without labels of
     both kinds every score is near 0.
     """
@@ -266,24 +291,17 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     first, second = texts.filter("first"), texts.filter("not first")
 
     def count_grams(batches):
-        # A word's trigrams are taken once for all documents that hold it.
-        def grams_of(words, n):
-            out: Counter = Counter()
-            for word, k in zip(words.to_pylist(), n.to_pylist()):
-                for gram, times in trigrams([word]).items():
-                    out[gram] += k * times
-            return pa.RecordBatch.from_pydict({"gram": pa.array(list(out), pa.string()), "n": pa.array(list(out.values()), pa.int64())})
-
         total: Counter = Counter()
         for batch in batches:
-            for text in one_by_one(batch.column(0)):
-                total.update(plain_words(text))
-                for words, n in in_parts(total, HELD_COUNTS):
-                    yield grams_of(words, n)
-        for words, n in in_parts(total):
-            yield grams_of(words, n)
-
-    grams = first.select("text").mapInArrow(tidy(count_grams), "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            for start in range(0, len(batch), COUNTED_TEXTS):
+                total.update(plain_trigrams(batch.column(0).slice(start, COUNTED_TEXTS)))
+                for grams, n in in_parts(total, HELD_COUNTS):
+                    yield pa.RecordBatch.from_pydict({"gram": grams, "n": n})
+        for grams, n in in_parts(total):
+            yield pa.RecordBatch.from_pydict({"gram": grams, "n": n})
+
+    every = docs.select("text").filter(F.col("text").isNotNull())
+    grams = every.mapInArrow(tidy(count_grams), "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     grams = {r.gram: r.n for r in grams.filter("n > 2").collect()}
     shared = spark.sparkContext.broadcast(grams)
 

@@ -232,8 +232,14 @@ def test_disguised_words_are_spelled_once(monkeypatch):
 def test_toxicity_learns_from_every_labelled_document_outside_the_held_out_fold(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("hello").alias("text"))
     model = toxicity.train(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
-    half = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2)) == 0
-    assert model.grams["^^h"] == docs.filter((toxicity.fold() != 0) & half).count()
+    assert model.grams["^^h"] == docs.count()
+
+
+def test_letters_are_learnt_from_documents_without_a_label(spark):
+    docs = spark.createDataFrame([(i, "Hello hello you2 friend") for i in range(100)], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
+    assert model.grams["^^h"] == model.grams["^^f"] == 100
+    assert "^^y" not in model.grams
 
 
 def test_symbols_at_word_ends_doubled_letters_and_spaced_letters_are_read(spark):
