basket_product_pairs: work out the fact once and sort fewer rows in each task

Symptom: The query spills. Over 7.1 million sales with a 1 GB heap and six tasks at a time it spilled 6.2 GB.
Evidence: The whole fact was joined and made distinct twice, both sides of the self-join were built apart, and the products of all orders were sorted for three joins. One task held up to 319 MB for two sorts and an aggregate at a time.
Fix: The distinct products of each order are stored once. Rare products are pruned by a size-checked lookup and orders measured by a window, each without sorting both inputs of a join. Both sides of the self-join are the same rows, shuffled once.
Effect: at 1 GB of input CPU 2102 -> 1238 s, shuffle 8.09 -> 4.90 GB, spill 0.21 -> 0.18 GB, read 0.94 -> 2.29 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1410 -> 1007 MB; at 6 GB of input CPU 10158 -> 6364 s, shuffle 53.16 -> 32.61 GB, spill 0.87 -> 0.00 GB, read 5.59 -> 13.91 GB, longest task 100 -> 20 s, peak JVM execution memory of a task 3994 -> 839 MB; with hot keys, at 1 GB of input CPU 1842 -> 1170 s, shuffle 7.35 -> 4.41 GB, spill 0.14 -> 0.07 GB, read 0.90 -> 2.10 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 2785 -> 973 MB.

@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.plans.gold import STAR_CTES
+from strata.operators.skew import lookup_join
+from strata.plans.gold import BROADCAST_PRODUCTS, STAR_CTES
+from strata.session import materialize_table
 
 
 def _count() -> Column:
@@ -298,38 +300,40 @@ def category_monthly_growth(fact_with_category: DataFrame) -> DataFrame:
 def basket_pairs(fact: DataFrame, min_orders: int = 3, block_size: int = 64) -> DataFrame:
     """Unordered pairs of different products found together in at least ``min_orders`` orders.
 
-    Each order contributes its distinct non-NULL products once. Products in fewer than
-    ``min_orders`` orders cannot be in a qualifying pair and are pruned first. Pairs are
-    then counted by a blocked self-join: the products of an order are hashed into
-    ``ceil(n / block_size)`` blocks and each (block, block) combination is a separate join
-    key, so the pairs of a very large order are spread over many tasks instead of one.
-    Every pair of an order is counted exactly once; counts combine partially per task.
+    Each order contributes its distinct non-NULL products once; these are stored, so that the fact
+    is read once. Products in fewer than ``min_orders`` orders cannot be in a qualifying pair and are
+    pruned first. Pairs are then counted by a blocked self-join: the products of an order are hashed
+    into ``ceil(n / block_size)`` blocks and each pair of blocks is a separate join key, so the pairs
+    of a very large order are spread over many tasks instead of one. A product goes to every pair
+    with its block. Both sides of the join are the same rows, which are shuffled once. Every pair
+    of an order is counted exactly once; counts combine partially per task.
     """
-    items = (
-        fact.where(F.col("product_key").isNotNull())
+    items = materialize_table(
+        fact.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull())
         .select("order_number", "product_key")
         .distinct()
     )
     frequent = (
-        items.groupBy("product_key").agg(_count().alias("_orders")).where(F.col("_orders") >= min_orders)
-        .select("product_key")
+        items.groupBy(F.col("product_key").alias("_frequent")).agg(_count().alias("_orders")).where(F.col("_orders") >= min_orders)
+        .select("_frequent")
     )
-    items = items.join(frequent, "product_key", "left_semi")
-    sizes = items.groupBy("order_number").agg(_count().alias("_n")).where(F.col("_n") >= 2)
+    items = lookup_join(items, frequent, "product_key", "_frequent", how="left_semi", broadcast_rows=BROADCAST_PRODUCTS)
+    sized = items.withColumn("_n", _count().over(Window.partitionBy("order_number"))).where(F.col("_n") >= 2)
     blocks = F.ceil(F.col("_n") / F.lit(block_size)).cast("int")
-    tagged = items.join(sizes, "order_number").select(
-        "order_number", "product_key",
-        F.pmod(F.xxhash64("product_key"), blocks).cast("int").alias("_blk"),
-        blocks.alias("_nblk"),
-    )
-    fan = F.explode(F.sequence(F.lit(0), F.col("_nblk") - 1))
-    left = tagged.select(
-        "order_number", F.col("_blk").alias("_bi"), fan.alias("_bj"), F.col("product_key").alias("product_a")
+    block = F.pmod(F.xxhash64("product_key"), blocks).cast("int")
+    dealt = sized.select(
+        "order_number", "product_key", block.alias("_block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")
+    ).select(
+        "order_number", "product_key", "_block",
+        F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"),
     )
-    right = tagged.select(
-        "order_number", fan.alias("_bi"), F.col("_blk").alias("_bj"), F.col("product_key").alias("product_b")
+    a, b = dealt.alias("a"), dealt.alias("b")
+    together = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("order_number", "_low", "_high")]
+    # Products of one block also meet in its pairs with other blocks, where they do not count again.
+    once = (F.col("a._block") != F.col("b._block")) | (F.col("a._low") == F.col("a._high"))
+    pairs = a.join(b, [*together, once, F.col("a.product_key") < F.col("b.product_key")]).select(
+        F.col("a.product_key").alias("product_a"), F.col("b.product_key").alias("product_b")
     )
-    pairs = left.join(right, ["order_number", "_bi", "_bj"]).where(F.col("product_a") < F.col("product_b"))
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(_count().alias("orders_together"))

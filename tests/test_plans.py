@@ -2,6 +2,7 @@
 surrogate keys are not computed by a single-partition window over the rows."""
 
 import os
+import re
 
 from strata.jobs import layers, quality, reports
 from strata.plans.layers import Layers
@@ -48,6 +49,17 @@ def test_sales_are_not_shuffled_for_a_large_product_dimension(spark):
     assert [(r.product_key, r.customer_key) for r in fact.collect()] == [(7, 5)]
 
 
+def test_basket_pairs_read_the_fact_once_and_shuffle_the_sides_of_their_join_once(spark, tmp_path):
+    from strata.plans.reports import basket_pairs
+
+    lines = [(o, p) for o in ("a", "b", "c") for p in (1, 2, 2, None)] + [(None, 1), (None, 3), ("a", 3), ("b", 3)]
+    spark.createDataFrame(lines, "order_number string, product_key bigint").write.parquet(f"{tmp_path}/fact")
+    pairs = basket_pairs(spark.read.parquet(f"{tmp_path}/fact"))
+    assert not any(str(tmp_path) in f for f in pairs.inputFiles())
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 3)]
+    assert "ReusedExchange" in plan(pairs)
+
+
 def test_only_rows_with_a_repeated_hash_are_compared(spark):
     from strata.plans.quality import duplicate_rows
 
