@@ -77,10 +77,14 @@ def apply_deliveries(wh: Warehouse, bronze: Callable[[str], DataFrame], lines: D
     return results + build_gold(wh, f"{run_id}-delivered")
 
 
-def table_sizes(wh: Warehouse) -> dict[tuple[str, str], int]:
-    """Rows of every silver and gold table."""
+def table_sizes(wh: Warehouse, written: dict[tuple[str, str], int] | None = None) -> dict[tuple[str, str], int]:
+    """Rows of every silver and gold table, by layer and name.
+
+    Tables in ``written`` have their rows from there, counted as they were written, and are not read.
+    """
+    known = written or {}
     names = [("silver", t) for t in SOURCE_TABLES] + [("gold", t) for t in GOLD_TABLES]
-    return {(layer, name): wh.table(layer, name).count() for layer, name in names}
+    return {t: known[t] if t in known else wh.table(*t).count() for t in names}
 
 
 # Reference SQL (DuckDB dialect). Source tables to which the delivered lines were added by hand give,

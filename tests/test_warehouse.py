@@ -196,3 +196,32 @@ def test_deliveries_are_applied_once_also_after_a_stop(spark, scratch, data_root
         }.items():
             problem = oracle.diff(wh.table(*table.split(".")), source, f"{D.MERGED_SOURCES} SELECT * FROM ({sql})")
             assert problem is None, (run, table, problem)
+
+
+def test_delivery_refresh_counts_rows_while_writing(spark, scratch, data_root, monkeypatch):
+    from strata.jobs import pipelines
+    from strata.plans import deliveries as D
+    from strata.sources.tables import read_table
+
+    # A delivered file made up for the test: two sales.
+    lines = ["header", "SO1,BK-1,1,20240101,20240102,20240103,10,1,10", "SO2,BK-1,,20240101,20240102,20240103,10,1,10"]
+    delivered = spark.createDataFrame([("d/sales_details.csv", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no bigint, line string")
+    monkeypatch.setattr(pipelines, "read_table", lambda s, d, t: delivered if t == "extract_lines" else read_table(s, d, t))
+    sales, sizes, read = ("silver", D.SALES), D.table_sizes, []
+
+    def watched(wh, written=None):
+        found = sizes(wh, written)
+        read.append([t for t in found if t not in (written or {})])
+        return found
+
+    monkeypatch.setattr(D, "table_sizes", watched)
+    wh = Warehouse(spark, root=f"{scratch}/wh_sizes", prefix="sizes_")
+    first, again = (
+        {(r.layer, r.table_name): (r.rows_before, r.rows_after) for r in pipelines.warehouse_delivery_refresh(spark, f"{data_root}/sf0.001", wh, "run").collect()}
+        for _ in range(2)
+    )
+    # The second start of the run finds the delivered sales in the table and has to count them.
+    assert read == [[], [], [sales], []]
+    assert first[sales][1] == first[sales][0] + 2
+    assert again == first | {sales: (first[sales][1], first[sales][1])}
+    assert {t: after for t, (_, after) in again.items()} == sizes(wh)
